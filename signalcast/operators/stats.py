@@ -110,7 +110,7 @@ def ranked_values(
     col: str,
     *,
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-) -> DataFrame:
+) -> tuple[DataFrame, list[str]]:
     """Non-null values of ``col`` with their 0-based ascending rank ``_pos`` and group size."""
     vals = df.select(*keys, F.col(col).alias("_v")).filter(F.col("_v").isNotNull())
     vals, gkeys = _with_group_key(vals, keys)
@@ -183,7 +183,11 @@ def approx_quantiles(
 
 
 def _range_stats(vals: DataFrame, gkeys: list[str], widen: bool) -> DataFrame:
-    stats = vals.groupBy(*gkeys).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    stats = (
+        vals.groupBy(*gkeys)
+        .agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+        .filter(F.col("_lo").isNotNull())
+    )
     if widen:
         same = F.col("_lo") == F.col("_hi")
         stats = stats.select(
