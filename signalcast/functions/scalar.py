@@ -87,6 +87,22 @@ def parse_obs_time(c) -> Column:
     )
 
 
+def ntz_to_instant(c) -> Column:
+    """The ``timestamp_ntz`` wall-clock value as a ``timestamp`` of the same digits in UTC.
+
+    Event-time operators (watermarks) need ``timestamp``; this conversion does not depend on the
+    session time zone.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, _col(c)))
+
+
+def instant_to_ntz(c) -> Column:
+    """The inverse of :func:`ntz_to_instant`."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), epoch)
+
+
 def signed_log(c) -> Column:
     """``sign(y) * ln(1 + |y|)``: compresses heavy tails, keeps the sign, strictly increasing."""
     c = _col(c)

@@ -8,6 +8,7 @@ from signalcast.operators import quality, stats
 from signalcast.operators.features import FEATURE_COLUMNS
 from signalcast.plans import inputs
 from signalcast.plans.features import ROWS_PER_BLOCK
+from signalcast.plans.forecasts import DENSITY_SQL_TEMPLATE, HISTOGRAM_SQL_TEMPLATE
 
 TARGET = "price_change"
 TARGET_BINS = 80
@@ -83,3 +84,86 @@ def calendar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series, missing, NaN, repeated and corrected rows of the price feed."""
     return quality.price_quality(inputs.raw_prices(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) over the raw tables, compared with these jobs by the tests.
+_FEATURES_SQL = inputs.with_ctes(inputs.CLEAN_SIGNAL_CTES, inputs.CLEAN_PRICES_CTES, inputs.FEATURE_TABLE_CTES)
+
+
+def _pairs_sql(cols: list[str]) -> str:
+    finite = {c: f"CASE WHEN isfinite({c}) THEN {c} END" for c in cols}
+    parts = []
+    for a in cols:
+        for b in cols:
+            x, y = finite[a], finite[b]
+            parts.append(
+                f"SELECT '{a}' AS col_a, '{b}' AS col_b, regr_count({y}, {x}) AS n_pairs, "
+                f"CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0 "
+                f"THEN regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END AS corr "
+                "FROM feature_table"
+            )
+    return _FEATURES_SQL + "\nUNION ALL\n".join(parts)
+
+
+FEATURE_CORRELATIONS_SQL = _pairs_sql(CORRELATION_COLUMNS)
+EDA_CORRELATIONS_SQL = _pairs_sql(EDA_COLUMNS)
+TARGET_HISTOGRAM_SQL = _FEATURES_SQL.rstrip() + HISTOGRAM_SQL_TEMPLATE.format(
+    keys="g", keys_out="", col="price_change", source="(SELECT 0 AS g, * FROM feature_table)", bins=80
+)
+TARGET_DENSITY_SQL = _FEATURES_SQL.rstrip() + DENSITY_SQL_TEMPLATE.format(
+    keys="g", keys_out="", col="price_change", source="(SELECT 0 AS g, * FROM feature_table)", bins=80
+)
+TARGET_SUMMARY_BY_SERIES_SQL = _FEATURES_SQL + """
+SELECT series_id, count(*) AS count, avg(price_change) AS mean, stddev_samp(price_change) AS std,
+       min(price_change) AS min, quantile_cont(price_change, 0.25) AS q1,
+       quantile_cont(price_change, 0.5) AS median, quantile_cont(price_change, 0.75) AS q3,
+       max(price_change) AS max
+FROM feature_table GROUP BY series_id"""
+CHANGE_CORRELATION_BY_SERIES_SQL = _FEATURES_SQL + """
+SELECT series_id, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND regr_sxx(price_change, data_change_prev_day) > 0
+                 AND regr_syy(price_change, data_change_prev_day) > 0
+            THEN regr_sxy(price_change, data_change_prev_day)
+                 / sqrt(regr_sxx(price_change, data_change_prev_day) * regr_syy(price_change, data_change_prev_day))
+       END AS corr,
+       CASE WHEN count(*) >= 2 AND regr_sxx(price_change, data_change_prev_day) > 0
+            THEN regr_slope(price_change, data_change_prev_day) END AS slope,
+       CASE WHEN count(*) >= 2 AND regr_sxx(price_change, data_change_prev_day) > 0
+            THEN regr_intercept(price_change, data_change_prev_day) END AS intercept
+FROM feature_table GROUP BY series_id"""
+LATE_ARRIVAL_REPORT_SQL = inputs.with_ctes(inputs.CLEAN_SIGNAL_CTES) + """
+SELECT series_id, count(*) AS n_rows,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(ts) > 2 * 86400 * 1000000::BIGINT) AS late_rows,
+       floor(max(epoch_us(ingested_at) - epoch_us(ts)) / 1000000)::BIGINT AS max_delay_seconds
+FROM signal_rows GROUP BY series_id"""
+DUPLICATE_OBSERVATIONS_SQL = inputs.with_ctes(inputs.CLEAN_SIGNAL_CTES) + """
+SELECT series_id, count(*) FILTER (WHERE r > 1) AS repeated_times,
+       sum(r - d)::BIGINT AS resend_rows, sum(d - 1)::BIGINT AS correction_rows
+FROM (SELECT series_id, ts, count(*) AS r,
+             count(DISTINCT (coalesce(data::VARCHAR, '<null>'), ingested_at)) AS d
+      FROM signal_rows GROUP BY series_id, ts)
+GROUP BY series_id"""
+SERIES_COVERAGE_SQL = inputs.with_ctes(inputs.CLEAN_SIGNAL_CTES) + """
+SELECT series_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_times,
+       count(*) FILTER (WHERE data IS NULL) AS n_missing
+FROM clean_signal GROUP BY series_id"""
+CALENDAR_GAPS_SQL = inputs.with_ctes(inputs.CLEAN_SIGNAL_CTES) + """
+SELECT series_id, count(*) AS n_days, count(*) FILTER (WHERE diff > 1) AS n_gaps,
+       coalesce(sum(diff - 1) FILTER (WHERE diff > 1), 0)::BIGINT AS missing_days,
+       max(diff)::BIGINT AS longest_gap_days
+FROM (SELECT series_id, day, day - lag(day) OVER (PARTITION BY series_id ORDER BY day) AS diff
+      FROM (SELECT DISTINCT series_id, CAST(ts AS DATE) AS day FROM clean_signal))
+GROUP BY series_id"""
+PRICE_QUALITY_REPORT_SQL = """
+WITH exact AS (
+  SELECT series_id, ts, price, ingested_at, count(*) AS c FROM price_points GROUP BY ALL
+),
+per_time AS (
+  SELECT series_id, ts, sum(c) AS r, count(*) AS d,
+         sum(CASE WHEN isnan(price) THEN c ELSE 0 END) AS nan_rows,
+         sum(CASE WHEN price IS NULL THEN c ELSE 0 END) AS null_rows
+  FROM exact GROUP BY series_id, ts
+)
+SELECT series_id, sum(r)::BIGINT AS n_rows, sum(nan_rows)::BIGINT AS n_nan, sum(null_rows)::BIGINT AS n_null,
+       count(*) AS n_times, sum(r - d)::BIGINT AS resend_rows, sum(d - 1)::BIGINT AS correction_rows
+FROM per_time GROUP BY series_id"""

@@ -29,3 +29,12 @@ def latest_signal_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current price per series and time; NaN prices read as missing."""
     return inputs.clean_prices(spark, tables_dir)
+
+
+# Reference SQL (DuckDB) over the raw tables, compared with these jobs by the tests.
+LOAD_SIGNAL_SQL = inputs.with_ctes(inputs.CLEAN_SIGNAL_CTES) + "SELECT * FROM signal_rows"
+QUARANTINE_SIGNAL_ROWS_SQL = inputs.with_ctes(inputs.CLEAN_SIGNAL_CTES) + (
+    "SELECT series_id, obs_date, data, ingested_at, reason FROM parsed_signal WHERE reason IS NOT NULL"
+)
+LATEST_SIGNAL_VALUES_SQL = inputs.with_ctes(inputs.CLEAN_SIGNAL_CTES) + "SELECT * FROM clean_signal"
+LOAD_PRICES_SQL = inputs.with_ctes(inputs.CLEAN_PRICES_CTES) + "SELECT * FROM clean_prices"

@@ -243,3 +243,126 @@ def event_series_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     framed = framed.withColumn("x", F.coalesce("v_ffill", "v_first")).filter(F.col("x").isNotNull())
     out = feat.lookback_features(framed, keys=["user_id"], rows_per_block=ROWS_PER_BLOCK)
     return out.select("user_id", "ts", "event_id", "x", *feat.FEATURE_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the raw tables, compared with these jobs by the tests.
+_SIGNAL = inputs.with_ctes(inputs.CLEAN_SIGNAL_CTES, inputs.CLEAN_PRICES_CTES, inputs.FEATURE_TABLE_CTES)
+BUILD_FEATURES_SQL = inputs.FEATURE_TABLE_SQL
+FORWARD_FILL_SQL = inputs.with_ctes(inputs.CLEAN_SIGNAL_CTES) + """
+SELECT series_id, ts, data,
+       last_value(data IGNORE NULLS) OVER (PARTITION BY series_id ORDER BY ts
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS data_ffill
+FROM clean_signal"""
+BACKWARD_FILL_SQL = inputs.with_ctes(inputs.CLEAN_SIGNAL_CTES) + """
+SELECT series_id, ts, data,
+       first_value(data IGNORE NULLS) OVER (PARTITION BY series_id ORDER BY ts
+                                            ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS data_bfill,
+       coalesce(last_value(data IGNORE NULLS) OVER (PARTITION BY series_id ORDER BY ts
+                                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                first_value(data IGNORE NULLS) OVER (PARTITION BY series_id ORDER BY ts
+                                                     ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+         AS data_filled
+FROM clean_signal"""
+LAG_FEATURES_SQL = _SIGNAL + (
+    "SELECT series_id, ts, x, data_lag1, data_lag2, data_lag3, data_lag4, data_lag5 FROM signal_features"
+)
+LAGGED_CHANGE_SQL = _SIGNAL + "SELECT series_id, ts, x, data_change_prev_day FROM signal_features"
+PCT_CHANGE_SQL = _SIGNAL + "SELECT series_id, ts, x, data_lag1, data_pct_change FROM signal_features"
+ROLLING_STATS_SQL = _SIGNAL + (
+    "SELECT series_id, ts, x, data_rolling_mean, data_rolling_std FROM signal_features"
+)
+ALIGN_SERIES_SQL = _SIGNAL + """
+SELECT f.series_id, f.ts, f.x, p.price
+FROM filled f JOIN clean_prices p USING (series_id, ts) WHERE f.x IS NOT NULL"""
+TARGET_CHANGE_SQL = _SIGNAL + "SELECT series_id, ts, row_id, price, price_change FROM targeted"
+ORDER_SERIES_SQL = inputs.with_ctes(inputs.CLEAN_SIGNAL_CTES) + """
+SELECT series_id, ts, row_number() OVER (PARTITION BY series_id ORDER BY ts) - 1 AS position,
+       count(*) OVER (PARTITION BY series_id) AS n_rows
+FROM clean_signal"""
+LONG_SERIES_FEATURES_SQL = _SIGNAL + """
+SELECT * FROM feature_table
+WHERE series_id = (SELECT series_id FROM clean_signal GROUP BY series_id
+                   ORDER BY count(*) DESC, series_id ASC LIMIT 1)"""
+CHRONOLOGICAL_SPLIT_SQL = _SIGNAL + """
+SELECT series_id, ts, row_id,
+       CASE WHEN row_number() OVER (PARTITION BY series_id ORDER BY ts) - 1
+                 < floor(count(*) OVER (PARTITION BY series_id) * 0.8::DOUBLE)
+            THEN 'train' ELSE 'test' END AS split
+FROM feature_table"""
+PREVIEW_FEATURES_SQL = _SIGNAL + """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY ts) AS rn FROM feature_table)
+WHERE rn <= 5"""
+FEATURE_TABLE_SHAPE_SQL = _SIGNAL + """
+SELECT count(*) AS n_rows, 15::BIGINT AS n_columns, count(DISTINCT series_id) AS n_series FROM feature_table"""
+SERIES_OVERLAY_SQL = _SIGNAL + """
+SELECT series_id, ts, 'data' AS series_name, data AS value FROM feature_table
+UNION ALL
+SELECT series_id, ts, 'price' AS series_name, price AS value FROM feature_table"""
+FEATURE_TARGET_PAIRS_SQL = _SIGNAL + "\nUNION ALL\n".join(
+    f"SELECT series_id, ts, '{c}' AS feature, {c} AS value, price_change AS target FROM feature_table"
+    for c in feat.FEATURE_COLUMNS
+)
+JOIN_COVERAGE_SQL = inputs.with_ctes(inputs.CLEAN_SIGNAL_CTES, inputs.CLEAN_PRICES_CTES) + """
+SELECT series_id,
+       count(s.ts) AS signal_times, count(p.ts) AS price_times,
+       count(s.ts) FILTER (WHERE p.ts IS NOT NULL) AS matched,
+       count(s.ts) FILTER (WHERE p.ts IS NULL) AS signal_only,
+       count(p.ts) FILTER (WHERE s.ts IS NULL) AS price_only
+FROM (SELECT series_id, ts FROM clean_signal) s
+FULL OUTER JOIN (SELECT series_id, ts FROM clean_prices) p USING (series_id, ts)
+GROUP BY series_id"""
+NEXT_STEP_FEATURES_SQL = _SIGNAL + """
+SELECT series_id, max(ts) AS last_ts,
+       max(x) FILTER (WHERE rk = 1) AS data_lag1,
+       max(x) FILTER (WHERE rk = 1) - max(x) FILTER (WHERE rk = 2) AS data_change_prev_day,
+       avg(x) AS data_rolling_mean
+FROM (SELECT series_id, ts, x,
+             row_number() OVER (PARTITION BY series_id ORDER BY ts DESC) AS rk,
+             count(*) OVER (PARTITION BY series_id) AS n
+      FROM filled WHERE x IS NOT NULL)
+WHERE rk <= 5 AND n >= 5
+GROUP BY series_id"""
+EVENT_SERIES_FEATURES_SQL = r"""
+WITH ev AS (
+  SELECT user_id, ts, event_id,
+         CASE WHEN event_type = 'error' THEN NULL WHEN isnan(value) THEN NULL ELSE value END AS v
+  FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL
+),
+filled AS (
+  SELECT *, coalesce(
+      last_value(v IGNORE NULLS) OVER (PARTITION BY user_id ORDER BY ts, event_id, v NULLS FIRST
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+      first_value(v IGNORE NULLS) OVER (PARTITION BY user_id ORDER BY ts, event_id, v NULLS FIRST
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS x
+  FROM ev
+),
+lagged AS (
+  SELECT user_id, ts, event_id, x,
+    lag(x, 1) OVER w AS data_lag1, lag(x, 2) OVER w AS data_lag2, lag(x, 3) OVER w AS data_lag3,
+    lag(x, 4) OVER w AS data_lag4, lag(x, 5) OVER w AS data_lag5,
+    avg(x) OVER (w ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS rmean,
+    stddev_samp(x) OVER (w ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS rstd,
+    count(x) OVER (w ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS rcount
+  FROM filled WHERE x IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id, v NULLS FIRST)
+)
+SELECT user_id, ts, event_id, x, data_lag1, data_lag2, data_lag3, data_lag4, data_lag5,
+  data_lag1 - data_lag2 AS data_change_prev_day,
+  CASE WHEN data_lag1 = 0 THEN (CASE WHEN x > 0 THEN 'inf'::DOUBLE WHEN x < 0 THEN '-inf'::DOUBLE END)
+       ELSE x / data_lag1 - 1 END AS data_pct_change,
+  CASE WHEN rcount = 5 THEN rmean END AS data_rolling_mean,
+  CASE WHEN rcount = 5 THEN rstd END AS data_rolling_std
+FROM lagged"""
+SHIPMENT_ORDER_FEATURES_SQL = inputs.with_ctes(
+    """clean_signal AS (
+  SELECT 0::BIGINT AS series_id, l_shipdate AS ts, sum(l_quantity) / count(*) AS data
+  FROM lineitem WHERE l_shipdate IS NOT NULL GROUP BY l_shipdate
+)""",
+    """clean_prices AS (
+  SELECT 0::BIGINT AS series_id, o_orderdate AS ts,
+         sum(CAST(round(o_totalprice * 100) AS BIGINT))::DOUBLE / count(*) / 100 AS price
+  FROM orders WHERE o_orderdate IS NOT NULL GROUP BY o_orderdate
+)""",
+    inputs.FEATURE_TABLE_CTES,
+) + "SELECT * FROM feature_table"

@@ -22,8 +22,7 @@ def _field_value(doc: Column, name: str) -> Column:
     as_number = F.try_variant_get(field, "$", "double")
     text = strip_ws(F.try_variant_get(field, "$", "string"))
     from_text = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    value = F.when(kind.rlike(_NUMBER_TYPES), as_number).when(kind == F.lit("STRING"), from_text)
-    return finite_or_null(value)
+    return F.when(kind.rlike(_NUMBER_TYPES), as_number).when(kind == F.lit("STRING"), from_text)
 
 
 def validate_requests(df: DataFrame, fields: Sequence[str] = REQUEST_FIELDS, payload: str = "payload") -> DataFrame:
@@ -38,7 +37,8 @@ def validate_requests(df: DataFrame, fields: Sequence[str] = REQUEST_FIELDS, pay
     is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
     out = df.withColumn("_doc", F.when(is_object, doc)).withColumn("_obj", is_object)
     for name in fields:
-        out = out.withColumn(name, F.when(F.col("_obj"), _field_value(F.col("_doc"), name)))
+        raw = F.when(F.col("_obj"), _field_value(F.col("_doc"), name))
+        out = out.withColumn("_raw", raw).withColumn(name, finite_or_null("_raw")).drop("_raw")
     field_errors = F.array_compact(
         F.array(*[F.when(F.col(name).isNull(), F.lit(name)) for name in fields])
     )
