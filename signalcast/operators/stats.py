@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from signalcast.functions.scalar import finite_or_null, inverse_normal_cdf
 from signalcast.operators.sequence import DEFAULT_ROWS_PER_BLOCK, sequence_frame
 
-_NULL = F.lit(None).cast("double")
+
+
+def _null() -> Column:
+    return F.lit(None).cast("double")
 
 
 def _grouped(df: DataFrame, keys: Sequence[str]):
@@ -34,7 +37,7 @@ def _with_group_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list
 def r2_expr(n: Column, sse: Column, sst: Column) -> Column:
     """``1 - SSE/SST``; 1 when both are 0, 0 when only SST is 0, NULL below two rows."""
     return (
-        F.when(n < 2, _NULL)
+        F.when(n < 2, _null())
         .when((sst == 0) & (sse == 0), F.lit(1.0))
         .when(sst == 0, F.lit(0.0))
         .otherwise(F.lit(1.0) - sse / sst)
@@ -92,7 +95,7 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             sxx, syy, sxy = F.col(f"sxx_{tag}"), F.col(f"syy_{tag}"), F.col(f"sxy_{tag}")
             corr = F.when(
                 (n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy)
-            ).otherwise(_NULL)
+            ).otherwise(_null())
             entries.append(
                 F.struct(
                     F.lit(a).alias("col_a"),
