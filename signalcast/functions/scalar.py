@@ -25,9 +25,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters removed around text values: blank, tab, line feed, carriage return, form feed and
+# vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(c) -> Column:
     """Removes leading and trailing white space (blanks, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def finite_or_null(c) -> Column:
@@ -41,36 +46,39 @@ def nan_to_null(c) -> Column:
     return F.nanvl(_col(c), F.lit(None).cast("double"))
 
 
-def is_missing_text(c) -> Column:
+def is_missing_text(c, *, stripped: bool = False) -> Column:
     """True when trimmed text is NULL, empty or one of the missing-value tokens."""
-    s = strip_ws(c)
+    s = _col(c) if stripped else strip_ws(c)
     return s.isNull() | (s == "") | s.isin(*MISSING_TOKENS)
 
 
-def is_decimal_text(c) -> Column:
+def is_decimal_text(c, *, stripped: bool = False) -> Column:
     """True when trimmed text is a decimal number."""
-    return F.coalesce(strip_ws(c).rlike(DECIMAL_PATTERN), F.lit(False))
+    s = _col(c) if stripped else strip_ws(c)
+    return F.coalesce(s.rlike(DECIMAL_PATTERN), F.lit(False))
 
 
-def parse_decimal_text(c) -> Column:
+def parse_decimal_text(c, *, stripped: bool = False) -> Column:
     """Parses value text into a double.
 
     NULL, empty text and missing tokens give NULL; a decimal number gives its double; any other
     text gives NULL.  The result is never NaN or infinite (an overflowing exponent gives NULL).
+    ``stripped`` says the text is already trimmed.
     """
-    s = strip_ws(c)
+    s = _col(c) if stripped else strip_ws(c)
     value = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
     return finite_or_null(value)
 
 
-def parse_obs_time(c) -> Column:
+def parse_obs_time(c, *, stripped: bool = False) -> Column:
     """Parses observation-time text into ``timestamp_ntz``.
 
     Accepts ``YYYY-MM-DD`` (midnight) and ``YYYY-MM-DD HH:MM:SS`` with an optional fraction of one
     to six digits, after trimming white space.  Other text, impossible dates and NULL give NULL.
     The text is matched first and then assembled field by field, so no time zone is involved.
+    ``stripped`` says the text is already trimmed.
     """
-    s = strip_ws(c)
+    s = _col(c) if stripped else strip_ws(c)
     ok = s.rlike(OBS_TIME_PATTERN)
     has_time = F.length(s) > 10
     year = F.substring(s, 1, 4).cast("int")

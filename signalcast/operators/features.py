@@ -18,7 +18,7 @@ original analysis.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -153,6 +153,7 @@ def build_features(
     prices: DataFrame,
     *,
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    stage: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> DataFrame:
     """The feature table from a clean signal and clean prices, one row per (series_id, ts).
 
@@ -160,12 +161,17 @@ def build_features(
     one row per (series_id, ts).  Steps: fill, lags and rolling statistics on the signal's own
     order; inner join with prices on the exact time; ``row_id`` and ``price_change`` on the joined
     order; finally rows with any NULL column are dropped (infinities stay).
+
+    ``stage(df, name)``, when given, materializes an intermediate result that several later steps
+    read (the aligned rows), for example as a written table.
     """
     filled = filled_signal(signal.select("series_id", "ts", "data"), rows_per_block=rows_per_block)
     filled = filled.filter(F.col("x").isNotNull())
     feats = lookback_features(filled, rows_per_block=rows_per_block)
     feats = feats.select("series_id", "ts", F.col("x").alias("data"), *FEATURE_COLUMNS)
     aligned = align_series(feats, prices.select("series_id", "ts", "price"))
+    if stage is not None:
+        aligned = stage(aligned, "aligned")
     targeted = target_change(aligned, rows_per_block=rows_per_block)
     complete = [F.col(c).isNotNull() for c in FEATURE_TABLE_COLUMNS]
     return targeted.select(*FEATURE_TABLE_COLUMNS).filter(_all(complete))

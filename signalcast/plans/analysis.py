@@ -20,7 +20,7 @@ TARGET_PROBABILITIES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inputs.feature_table(spark, tables_dir, rows_per_block=ROWS_PER_BLOCK)
+    return inputs.feature_table_written(spark, tables_dir, rows_per_block=ROWS_PER_BLOCK)
 
 
 def feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def series_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calendar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series, calendar days without observations between its first and last day."""
-    return quality.calendar_gaps(inputs.clean_signal(spark, tables_dir), rows_per_block=ROWS_PER_BLOCK)
+    return quality.calendar_gaps(inputs.clean_signal_table(spark, tables_dir), rows_per_block=ROWS_PER_BLOCK)
 
 
 def price_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def exploration_notebook(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature table shape and head, the 3x3 correlations, the change-versus-target scatter, the
     80-bin target histogram with its density curve, stored metrics and residual summaries."""
-    feats = inputs.feature_table(spark, tables_dir, rows_per_block=ROWS_PER_BLOCK)
+    feats = inputs.feature_table_written(spark, tables_dir, rows_per_block=ROWS_PER_BLOCK)
     shape = feats.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.lit(len(feats.columns)).alias("n_columns"),
@@ -143,7 +143,7 @@ def extended_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For the extended run: signal and price over time, the ten-column correlation matrix,
     feature-versus-target scatter data and the normal probability plot of its residuals (left out
     when the extended model cannot be trained on infinite inputs)."""
-    feats = inputs.feature_table(spark, tables_dir, rows_per_block=ROWS_PER_BLOCK)
+    feats = inputs.feature_table_written(spark, tables_dir, rows_per_block=ROWS_PER_BLOCK)
     overlay = feats.unpivot(["series_id", "ts"], ["data", "price"], "series_name", "value").withColumn(
         "_t", _epoch_seconds("ts")
     )

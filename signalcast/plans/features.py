@@ -11,7 +11,7 @@ from signalcast.operators.sequence import DEFAULT_ROWS_PER_BLOCK, sequence_frame
 from signalcast.operators.split import chronological_split as split_rows
 from signalcast.operators.split import first_rows
 from signalcast.plans import inputs
-from signalcast.session import new_path
+from signalcast.session import materialize, new_path
 from signalcast.sources.tables import read_table
 
 # Block size used by these jobs.  It bounds the rows one window task handles for any series.
@@ -20,14 +20,14 @@ ROWS_PER_BLOCK = DEFAULT_ROWS_PER_BLOCK
 
 def forward_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each series' last known signal value carried forward over missing values, without limit."""
-    framed = feat.fill_signal(inputs.clean_signal(spark, tables_dir), rows_per_block=ROWS_PER_BLOCK)
+    framed = feat.fill_signal(inputs.clean_signal_table(spark, tables_dir), rows_per_block=ROWS_PER_BLOCK)
     return framed.select("series_id", "ts", "data", "data_ffill")
 
 
 def backward_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing values filled from the next known value, and combined with the forward fill."""
     framed = feat.fill_signal(
-        inputs.clean_signal(spark, tables_dir), backward=True, rows_per_block=ROWS_PER_BLOCK
+        inputs.clean_signal_table(spark, tables_dir), backward=True, rows_per_block=ROWS_PER_BLOCK
     )
     filled = F.coalesce(F.col("data_ffill"), F.col("data_bfill"))
     return framed.select("series_id", "ts", "data", "data_bfill", filled.alias("data_filled"))
@@ -84,7 +84,7 @@ def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each series' clean signal rows numbered by time, with the series' row count."""
     framed = sequence_frame(
-        inputs.clean_signal(spark, tables_dir),
+        inputs.clean_signal_table(spark, tables_dir),
         ["series_id"],
         ["ts"],
         with_count=True,
@@ -107,7 +107,12 @@ def long_series_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     sid = _longest_series_id(spark, tables_dir)
     signal = inputs.clean_signal(spark, tables_dir).filter(F.col("series_id") == F.lit(sid))
     prices = inputs.clean_prices(spark, tables_dir).filter(F.col("series_id") == F.lit(sid))
-    return feat.build_features(signal, prices, rows_per_block=ROWS_PER_BLOCK)
+    return feat.build_features(
+        materialize(spark, signal, "long_signal"),
+        prices,
+        rows_per_block=ROWS_PER_BLOCK,
+        stage=lambda df, name: materialize(spark, df, name),
+    )
 
 
 def shipment_order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,12 +136,17 @@ def shipment_order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg((F.sum(cents).cast("double") / F.count(F.lit(1)) / F.lit(100.0)).alias("price"))
         .withColumn("series_id", F.lit(0).cast("long"))
     )
-    return feat.build_features(signal, prices, rows_per_block=ROWS_PER_BLOCK)
+    return feat.build_features(
+        materialize(spark, signal, "shipment_signal"),
+        prices,
+        rows_per_block=ROWS_PER_BLOCK,
+        stage=lambda df, name: materialize(spark, df, name),
+    )
 
 
 def chronological_split(spark: SparkSession, tables_dir: str, fraction: float = 0.8) -> DataFrame:
     """The earlier ``fraction`` of each series' feature rows marked 'train', the rest 'test'."""
-    features = inputs.feature_table(spark, tables_dir, rows_per_block=ROWS_PER_BLOCK)
+    features = inputs.feature_table_written(spark, tables_dir, rows_per_block=ROWS_PER_BLOCK)
     return split_rows(features, fraction, rows_per_block=ROWS_PER_BLOCK).select(
         "series_id", "ts", "row_id", "split"
     )

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalcast.operators.features import build_features
+from signalcast.operators.features import build_features, filled_signal
 from signalcast.sources.prices import load_prices
 from signalcast.sources.signal import latest_signal_values, load_signal
+from signalcast.session import materialize
 from signalcast.sources.tables import read_table
 
 
@@ -34,16 +35,33 @@ def clean_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_prices(raw_prices(spark, tables_dir))
 
 
+def clean_signal_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean signal written once as a table, for jobs that read it several times."""
+    return materialize(spark, clean_signal(spark, tables_dir), "clean_signal")
+
+
 def feature_table(spark: SparkSession, tables_dir: str, **kwargs) -> DataFrame:
-    """The feature table of the signal and price feeds in ``tables_dir``."""
-    return build_features(clean_signal(spark, tables_dir), clean_prices(spark, tables_dir), **kwargs)
+    """The feature table of the signal and price feeds in ``tables_dir``.
+
+    The clean signal and the aligned rows are written as intermediate tables, because the
+    block-wise ordering reads each of them several times.
+    """
+    return build_features(
+        clean_signal_table(spark, tables_dir),
+        clean_prices(spark, tables_dir),
+        stage=lambda df, name: materialize(spark, df, name),
+        **kwargs,
+    )
+
+
+def feature_table_written(spark: SparkSession, tables_dir: str, **kwargs) -> DataFrame:
+    """The feature table written once, for jobs that read it more than once."""
+    return materialize(spark, feature_table(spark, tables_dir, **kwargs), "features")
 
 
 def filled_clean_signal(spark: SparkSession, tables_dir: str, **kwargs) -> DataFrame:
     """Clean signal with ``x`` filled and ``position`` set; series without values are left out."""
-    from signalcast.operators.features import filled_signal
-
-    filled = filled_signal(clean_signal(spark, tables_dir).select("series_id", "ts", "data"), **kwargs)
+    filled = filled_signal(clean_signal_table(spark, tables_dir).select("series_id", "ts", "data"), **kwargs)
     return filled.filter(F.col("x").isNotNull())
 
 

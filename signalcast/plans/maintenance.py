@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from signalcast.operators.features import FEATURE_TABLE_COLUMNS, build_features
 from signalcast.plans import inputs
 from signalcast.plans.features import ROWS_PER_BLOCK
-from signalcast.session import new_path
+from signalcast.session import materialize, new_path
 from signalcast.sources.prices import load_prices
 from signalcast.sources.signal import latest_signal_values, load_signal
 
@@ -40,11 +40,11 @@ def rebuild_buckets(
     if not buckets:
         return
     wanted = bucket_of("series_id", n_buckets).isin(buckets)
-    signal = latest_signal_values(load_signal(raw_signal.filter(wanted)))
+    signal = materialize(spark, latest_signal_values(load_signal(raw_signal.filter(wanted))), "bucket_signal")
     prices = load_prices(raw_prices.filter(wanted))
-    rows = build_features(signal, prices, rows_per_block=ROWS_PER_BLOCK).withColumn(
-        BUCKET, bucket_of("series_id", n_buckets)
-    )
+    rows = build_features(
+        signal, prices, rows_per_block=ROWS_PER_BLOCK, stage=lambda df, name: materialize(spark, df, name)
+    ).withColumn(BUCKET, bucket_of("series_id", n_buckets))
     markers = spark.createDataFrame([(b,) for b in buckets], f"{BUCKET} int")
     for name, dtype in rows.dtypes:
         if name != BUCKET:

@@ -74,7 +74,7 @@ def split_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     key = f"{shared_dir(spark)}|{tables_dir}"
     if key not in _FEATURES:
         path = new_path(spark, f"split_features/{_digest(tables_dir)}")
-        features = inputs.feature_table(spark, tables_dir, rows_per_block=ROWS_PER_BLOCK)
+        features = inputs.feature_table_written(spark, tables_dir, rows_per_block=ROWS_PER_BLOCK)
         chronological_split(features, SPLIT_FRACTION, rows_per_block=ROWS_PER_BLOCK).write.parquet(path)
         _FEATURES[key] = path
     return spark.read.parquet(_FEATURES[key])

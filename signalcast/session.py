@@ -48,3 +48,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_path(spark: SparkSession, kind: str) -> str:
     """A path that no earlier run used, under the shared folder."""
     return f"{shared_dir(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df, kind: str):
+    """Writes ``df`` as a Parquet table under the shared folder and returns it read back.
+
+    Used where one intermediate result feeds several later steps: they then scan a compact
+    columnar table instead of re-running the plan that produced it, and the lineage is cut, so a
+    lost executor only costs re-reading files.
+    """
+    path = new_path(spark, f"stage/{kind}")
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)

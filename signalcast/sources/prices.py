@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from signalcast.functions.scalar import nan_to_null
+from signalcast.sources.signal import latest_rows
 
 
 def load_prices(raw: DataFrame) -> DataFrame:
@@ -14,9 +14,5 @@ def load_prices(raw: DataFrame) -> DataFrame:
     The latest ``ingested_at`` wins, then the greatest price with NULL lowest.  Times are kept
     exactly, so a 16:00 price never meets a midnight signal.
     """
-    latest = F.max(F.struct("ingested_at", nan_to_null("price").alias("price"))).alias("latest")
-    return (
-        raw.groupBy("series_id", "ts")
-        .agg(latest)
-        .select("series_id", "ts", "latest.price", "latest.ingested_at")
-    )
+    rows = raw.select("series_id", "ts", nan_to_null("price").alias("price"), "ingested_at")
+    return latest_rows(rows, ["series_id", "ts"], "price")
