@@ -34,7 +34,8 @@ class ForestParams:
     seed: int = 42
     max_bins: int = 32
     feature_subset: str = "all"
-    rows_per_fit_partition: int = 1_000_000
+    rows_per_fit_partition: int = 10_000
+    max_fit_partitions: int = 4096
     max_memory_mb: int = 1024
 
 
@@ -131,12 +132,13 @@ def fit_forest(
 ) -> RandomForestRegressionModel:
     """Fits a regression forest on already-scaled features.
 
-    Training rows are hash-partitioned by ``(series_id, ts)`` into a count-derived number of
-    partitions and sorted, so the same rows and seed always grow the same forest whatever the
-    cluster size or input layout.
+    Training rows are hash-partitioned by ``(series_id, ts)`` into a number of partitions derived
+    from the row count and sorted, so the same rows and seed always grow the same forest whatever
+    the cluster size or input layout, while each tree level's statistics are gathered in parallel
+    over those partitions.
     """
     n_train = train.count()
-    parts = max(1, math.ceil(n_train / params.rows_per_fit_partition))
+    parts = min(params.max_fit_partitions, max(1, math.ceil(n_train / params.rows_per_fit_partition)))
     prepared = (
         train.select("series_id", "ts", *features, label.alias(LABEL_COL))
         .repartition(parts, "series_id", "ts")
