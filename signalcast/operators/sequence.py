@@ -14,9 +14,10 @@ third of all rows would run on one core.  These operators split every series int
   per block; the copies are dropped afterwards.
 
 The block summary has about ``rows / rows_per_block`` rows per series, so the windows over it
-are small; the join back to the rows is planned by adaptive execution (a broadcast when the
-measured summary is small, a sort-merge join otherwise).  Results do not depend on input
-partitioning: blocks come from values, never from partition ids.
+are small; the join back to the rows is keyed like the per-block window that follows, so a
+sort-merge join shares that window's shuffle (adaptive execution broadcasts the summary instead
+when it is measured small).  Results do not depend on input partitioning: blocks come from
+values, never from partition ids.
 """
 
 from __future__ import annotations
@@ -50,28 +51,33 @@ def with_time_blocks(
 ) -> DataFrame:
     """Adds ``block_col``: a block number that never decreases along ``order_col`` in a series.
 
-    Each series with ``n`` rows gets ``ceil(n / rows_per_block)`` equal-width ranges between its
-    first and last order value.  Equal order values always share a block.
+    A series with ``n > rows_per_block`` rows gets ``ceil(n / rows_per_block)`` equal-width
+    ranges between its first and last order value; every other series is one block.  Only the
+    long series need statistics, and there are at most ``total rows / rows_per_block`` of them,
+    so that small table is broadcast with a proven bound and the rows are never shuffled to meet
+    it.  Equal order values always share a block.
     """
     keys = list(keys)
     v = df.withColumn("_ov", order_number(df, order_col))
     finite = F.when(~F.isnan("_ov") & (F.abs("_ov") < F.lit(float("inf"))), F.col("_ov"))
-    stats = (
+    long_series = (
         v.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(finite).alias("_lo"), F.max(finite).alias("_hi"))
+        .filter(F.col("_n") > F.lit(rows_per_block))
         .withColumn("_nb", F.ceil(F.col("_n") / F.lit(float(rows_per_block))))
         .withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_nb"))
         .select(*keys, "_lo", "_w", "_nb")
     )
     raw_block = F.floor((F.col("_ov") - F.col("_lo")) / F.col("_w"))
     block = (
-        F.when(F.col("_ov") < F.col("_lo"), F.lit(0))
+        F.when(F.col("_nb").isNull(), F.lit(0))
+        .when(F.col("_ov") < F.col("_lo"), F.lit(0))
         .when(F.col("_ov") > F.col("_lo") + F.col("_w") * F.col("_nb"), F.col("_nb") - 1)
         .when(F.col("_w") > 0, F.least(raw_block, F.col("_nb") - 1))
         .otherwise(F.lit(0))
     )
     return (
-        v.join(stats, keys, "inner")
+        v.join(F.broadcast(long_series), keys, "left")
         .withColumn(block_col, F.coalesce(block, F.lit(0)).cast("long"))
         .drop("_ov", "_lo", "_w", "_nb")
     )
@@ -107,17 +113,18 @@ def sequence_frame(
     first_order = order_cols[0]
     assert isinstance(first_order, str), "the first order column must be a column name"
     b = with_time_blocks(df, keys, first_order, rows_per_block)
-    order_struct = F.struct(*order_exprs)
+    # A single order column keeps the block summary a hash aggregate with fixed-width buffers.
+    order_key = order_exprs[0] if len(order_exprs) == 1 else F.struct(*order_exprs)
 
     summary_aggs = [F.count(F.lit(1)).alias("_bn")]
     if fill_col is not None:
         known = F.col(fill_col).isNotNull()
         summary_aggs += [
-            F.max_by(F.col(fill_col), F.when(known, order_struct)).alias("_b_last"),
-            F.min_by(F.col(fill_col), F.when(known, order_struct)).alias("_b_first"),
+            F.max_by(F.col(fill_col), F.when(known, order_key)).alias("_b_last"),
+            F.min_by(F.col(fill_col), F.when(known, order_key)).alias("_b_first"),
         ]
     if prev_col is not None:
-        summary_aggs.append(F.max_by(F.struct(F.col(prev_col).alias("v")), order_struct).alias("_b_tail"))
+        summary_aggs.append(F.max_by(F.col(prev_col), order_key).alias("_b_tail"))
     summary = b.groupBy(*keys, "_blk").agg(*summary_aggs)
 
     before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
@@ -139,7 +146,7 @@ def sequence_frame(
         if backward:
             carry_cols.append(F.last("_b_first", ignorenulls=True).over(after).alias("_carry_bfill"))
     if prev_col is not None:
-        carry_cols.append(F.lag("_b_tail", 1).over(ordered).getField("v").alias("_carry_prev"))
+        carry_cols.append(F.lag("_b_tail", 1).over(ordered).alias("_carry_prev"))
     carries = summary.select(*keys, "_blk", *carry_cols)
 
     rows = b.join(carries, [*keys, "_blk"], "inner")
