@@ -71,40 +71,46 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` (diagonal included), in long form.
 
     Each pair uses the rows where both values are finite; ``corr`` is NULL below two such rows or
-    when either column is constant over them.  All pairs are computed in one aggregate.
+    when either column is constant over them.  Every row is fanned out to one entry per unordered
+    pair inside the map task and one grouped aggregate with numerically stable co-moments runs
+    over the pairs, so only one partial result per pair and partition is shuffled.
     """
     cols = list(cols)
     clean = df.select(*[finite_or_null(c).alias(c) for c in cols])
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            tag = f"{i}_{cols.index(b)}"
-            aggs += [
-                F.regr_count(F.col(b), F.col(a)).alias(f"n_{tag}"),
-                F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx_{tag}"),
-                F.regr_syy(F.col(b), F.col(a)).alias(f"syy_{tag}"),
-                F.regr_sxy(F.col(b), F.col(a)).alias(f"sxy_{tag}"),
-            ]
-    wide = clean.agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            tag = f"{lo}_{hi}"
-            n = F.col(f"n_{tag}")
-            sxx, syy, sxy = F.col(f"sxx_{tag}"), F.col(f"syy_{tag}"), F.col(f"sxy_{tag}")
-            corr = F.when(
-                (n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy)
-            ).otherwise(_null())
-            entries.append(
-                F.struct(
-                    F.lit(a).alias("col_a"),
-                    F.lit(b).alias("col_b"),
-                    n.cast("long").alias("n_pairs"),
-                    corr.alias("corr"),
-                )
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    fanned = clean.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(cols[i]).alias("a"), F.col(cols[j]).alias("b"))
+                    for i, j in pairs
+                ]
             )
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+        ).alias("p")
+    ).select("p.*")
+    moments = fanned.groupBy("i", "j").agg(
+        F.regr_count("b", "a").alias("n"),
+        F.regr_sxx("b", "a").alias("sxx"),
+        F.regr_syy("b", "a").alias("syy"),
+        F.regr_sxy("b", "a").alias("sxy"),
+    )
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    corr = F.when(ok, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))).otherwise(_null())
+    names = F.array(*[F.lit(c) for c in cols])
+    forward = F.struct(F.col("i").alias("a"), F.col("j").alias("b"))
+    backward = F.struct(F.col("j").alias("a"), F.col("i").alias("b"))
+    orders = F.when(F.col("i") == F.col("j"), F.array(forward)).otherwise(F.array(forward, backward))
+    both_ways = moments.select(
+        F.explode(orders).alias("o"),
+        F.col("n").cast("long").alias("n_pairs"),
+        corr.alias("corr"),
+    )
+    return both_ways.select(
+        F.element_at(names, F.col("o.a") + 1).alias("col_a"),
+        F.element_at(names, F.col("o.b") + 1).alias("col_b"),
+        "n_pairs",
+        "corr",
+    )
 
 
 def ranked_values(
