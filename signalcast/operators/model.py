@@ -36,7 +36,7 @@ class ForestParams:
     feature_subset: str = "all"
     rows_per_fit_partition: int = 10_000
     max_fit_partitions: int = 4096
-    max_memory_mb: int = 1024
+    max_memory_mb: int | None = None
 
 
 @dataclass(frozen=True)
@@ -124,6 +124,29 @@ def check_finite(df: DataFrame, features: Sequence[str]) -> None:
             raise ValueError(f"column {name} holds infinite values; the model cannot be fitted on them")
 
 
+def _memory_mb(text: str | None, default_mb: int = 1024) -> int:
+    if not text:
+        return default_mb
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    t = text.strip().lower().rstrip("b")
+    if t and t[-1] in units:
+        return int(float(t[:-1]) * units[t[-1]])
+    return int(float(t))
+
+
+def histogram_memory_mb(spark: SparkSession) -> int:
+    """Memory one training task may use for split statistics: a share of its JVM heap.
+
+    More memory lets each pass over the data grow more tree nodes, so deep forests need fewer
+    passes; the share keeps concurrent tasks within the heap.  The result lies in [256, 2048].
+    """
+    sc = spark.sparkContext
+    local = sc.master.startswith("local")
+    heap = _memory_mb(spark.conf.get("spark.driver.memory" if local else "spark.executor.memory", None))
+    cores = sc.defaultParallelism if local else int(spark.conf.get("spark.executor.cores", "1") or 1)
+    return int(min(2048, max(256, heap * 0.4 / max(1, cores))))
+
+
 def fit_forest(
     train: DataFrame,
     features: Sequence[str],
@@ -154,7 +177,7 @@ def fit_forest(
         maxBins=params.max_bins,
         featureSubsetStrategy=params.feature_subset,
         seed=params.seed,
-        maxMemoryInMB=params.max_memory_mb,
+        maxMemoryInMB=params.max_memory_mb or histogram_memory_mb(train.sparkSession),
         cacheNodeIds=True,
     )
     return forest.fit(assembled)
