@@ -95,6 +95,15 @@ def parse_obs_time(c, *, stripped: bool = False) -> Column:
     )
 
 
+def parse_date_text(c, fmt: str = "yyyy-MM-dd") -> Column:
+    """Parses text with an explicit datetime pattern into ``timestamp_ntz``; NULL stays NULL.
+
+    Text that does not match raises an error when evaluated (``to_timestamp_ntz`` under ANSI
+    mode), because silently guessing another format would reorder a series.
+    """
+    return F.to_timestamp_ntz(strip_ws(c), F.lit(fmt))
+
+
 def ntz_to_instant(c) -> Column:
     """The ``timestamp_ntz`` wall-clock value as a ``timestamp`` of the same digits in UTC.
 

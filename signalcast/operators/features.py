@@ -173,12 +173,12 @@ def build_features(
     if stage is not None:
         aligned = stage(aligned, "aligned")
     targeted = target_change(aligned, rows_per_block=rows_per_block)
-    complete = [F.col(c).isNotNull() for c in FEATURE_TABLE_COLUMNS]
-    return targeted.select(*FEATURE_TABLE_COLUMNS).filter(_all(complete))
+    return drop_incomplete(targeted.select(*FEATURE_TABLE_COLUMNS))
 
 
-def _all(conditions: Sequence[Column]) -> Column:
-    out = conditions[0]
-    for c in conditions[1:]:
-        out = out & c
-    return out
+def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
+    """Drops rows with a NULL in any of ``subset`` (all columns by default); infinities stay."""
+    keep = F.lit(True)
+    for c in subset or df.columns:
+        keep = keep & F.col(c).isNotNull()
+    return df.filter(keep)

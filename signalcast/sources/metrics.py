@@ -30,9 +30,10 @@ METRICS_COLUMNS = [
 ]
 
 
-def parse_run_metrics(df: DataFrame) -> DataFrame:
+def parse_run_metrics(df: DataFrame, keep: tuple[str, ...] = ("run_id", "written_at")) -> DataFrame:
     """Typed metrics per stored file; ``readable`` is false for a body that is not a complete object.
 
+    ``df`` has ``file_name`` and ``payload`` plus the ``keep`` columns, which pass through first.
     ``model`` is 'extended' for the extended model's file name and 'base' otherwise.
     """
     parsed = F.from_json(
@@ -57,8 +58,7 @@ def parse_run_metrics(df: DataFrame) -> DataFrame:
 
     mse = nan_to_null(field("mse"))
     return out.select(
-        "run_id",
-        "written_at",
+        *keep,
         model.alias("model"),
         "readable",
         mse.alias("mse"),
