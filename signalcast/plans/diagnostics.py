@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from signalcast.operators import stats
 from signalcast.operators.features import FEATURE_COLUMNS
-from signalcast.operators.split import first_rows
 from signalcast.plans import analysis, inputs, training
 from signalcast.plans.features import ROWS_PER_BLOCK
 from signalcast.plans.records import load_run_metrics
@@ -24,17 +23,17 @@ REPORT_SCHEMA = "section string, label string, x double, y double"
 RESIDUAL_BINS = 50
 
 
-def _rows(df: DataFrame, section: str, label, x, y) -> DataFrame:
-    def col(v):
-        if v is None:
-            return F.lit(None).cast("double")
-        return F.col(v) if isinstance(v, str) else v
+def _rows(df: DataFrame, section: str, label: str, x: str | None, y: str | None, *, label_col: bool = False) -> DataFrame:
+    """Report rows of one section: ``label`` is a fixed text, or a column name when ``label_col``."""
+
+    def value(name: str | None):
+        return F.lit(None).cast("double") if name is None else F.col(name).cast("double")
 
     return df.select(
         F.lit(section).alias("section"),
-        (F.lit(label) if isinstance(label, str) and not label.startswith("=") else F.col(label[1:])).cast("string").alias("label"),
-        col(x).cast("double").alias("x"),
-        col(y).cast("double").alias("y"),
+        (F.col(label) if label_col else F.lit(label)).cast("string").alias("label"),
+        value(x).alias("x"),
+        value(y).alias("y"),
     )
 
 
@@ -66,7 +65,7 @@ def exploration_notebook(spark: SparkSession, tables_dir: str) -> DataFrame:
             )
         ).alias("e")
     ).select(F.col("e.k").alias("k"), F.col("e.v").alias("v"))
-    head = first_rows(feats.withColumn("_all", F.lit(0)), ["_all"], "ts", 5)
+    head = feats.orderBy("ts", "series_id").limit(5)
     corr = stats.correlation_pairs(feats, analysis.EDA_COLUMNS).withColumn(
         "_pair", F.concat_ws("|", "col_a", "col_b")
     )
@@ -97,15 +96,15 @@ def exploration_notebook(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select(F.concat_ws(":", F.col("run_id").cast("string"), F.col("e.k")).alias("k"), F.col("e.v").alias("v"))
     return _union(
         [
-            _rows(shape_rows, "shape", "=k", None, "v"),
+            _rows(shape_rows, "shape", "k", None, "v", label_col=True),
             _rows(head.withColumn("_l", F.concat_ws("|", F.col("series_id").cast("string"), F.col("ts").cast("string"))),
-                  "head", "=_l", "data", "price_change"),
-            _rows(corr, "correlation", "=_pair", "n_pairs", "corr"),
+                  "head", "_l", "data", "price_change", label_col=True),
+            _rows(corr, "correlation", "_pair", "n_pairs", "corr", label_col=True),
             _rows(feats, "scatter", "data_change_prev_day", "data_change_prev_day", "price_change"),
             _rows(hist, "target_histogram", "count", "bin_start", "count"),
             _rows(dens, "target_density", "count_scale", "x", "count_scale"),
-            _rows(metric_rows, "stored_metrics", "=k", None, "v"),
-            _rows(summary_rows, "residual_summary", "=k", None, "v"),
+            _rows(metric_rows, "stored_metrics", "k", None, "v", label_col=True),
+            _rows(summary_rows, "residual_summary", "k", None, "v", label_col=True),
         ]
     )
 
@@ -130,11 +129,11 @@ def training_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
         [
             _rows(ranked, "actual_sorted", "actual", "position", "actual"),
             _rows(ordered, "actual_vs_predicted", "predicted", "actual", "predicted"),
-            _rows(importances, "importance", "=feature", "position", "importance"),
+            _rows(importances, "importance", "feature", "position", "importance", label_col=True),
             _rows(preds, "residual_scatter", "residual", "predicted", "residual"),
             _rows(hist, "residual_histogram", "count", "bin_start", "count"),
             _rows(dens, "residual_density", "count_scale", "x", "count_scale"),
-            _rows(file_rows, "prediction_file", "=path", None, None),
+            _rows(file_rows, "prediction_file", "path", None, None, label_col=True),
         ]
     )
 
@@ -152,9 +151,9 @@ def extended_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     pairs = feats.unpivot(["series_id", "ts", "price_change"], FEATURE_COLUMNS, "feature", "value")
     parts = [
-        _rows(overlay, "series_overlay", "=series_name", "_t", "value"),
-        _rows(corr, "correlation", "=_pair", "n_pairs", "corr"),
-        _rows(pairs, "feature_target", "=feature", "value", "price_change"),
+        _rows(overlay, "series_overlay", "series_name", "_t", "value", label_col=True),
+        _rows(corr, "correlation", "_pair", "n_pairs", "corr", label_col=True),
+        _rows(pairs, "feature_target", "feature", "value", "price_change", label_col=True),
     ]
     try:
         run = training.trained(spark, tables_dir, training.EXTENDED)

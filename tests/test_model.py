@@ -150,3 +150,38 @@ def test_scoring_requests_keeps_invalid_rows(spark, base_run):
 def test_missing_bundle_fails_before_scoring(spark, tmp_path):
     with pytest.raises(mdl.BundleNotFoundError):
         mdl.load_bundle(spark, os.fspath(tmp_path / "no-bundle"))
+
+
+def test_score_stream_equals_batch_across_restart(spark, small_tables, base_run):
+    from pyspark.sql import Window
+
+    from signalcast.sources.tables import read_table
+    from signalcast.streaming.jobs import start_scoring
+    from signalcast.streaming.sources import table_stream
+
+    raw = read_table(spark, small_tables, "score_requests")
+    src = new_path(spark, "score_src")
+    hold = new_path(spark, "score_hold")
+    os.makedirs(src)
+    os.makedirs(hold)
+    numbered = raw.withColumn("_k", F.ntile(3).over(Window.orderBy(F.monotonically_increasing_id())))
+    for i in (1, 2, 3):
+        part = f"{src}/part{i}"
+        numbered.filter(F.col("_k") == i).drop("_k").coalesce(1).write.parquet(part)
+        name = next(f for f in os.listdir(part) if f.endswith(".parquet"))
+        target = src if i == 1 else hold
+        os.replace(f"{part}/{name}", f"{target}/score_requests-{i}.parquet")
+    root = new_path(spark, "score_stream")
+
+    def run():
+        stream = table_stream(spark, src, "score_requests", file_glob="score_requests-*.parquet", files_per_trigger=1)
+        start_scoring(stream, base_run.bundle, f"{root}/sink", f"{root}/ck").awaitTermination()
+
+    run()
+    for f in os.listdir(hold):
+        os.replace(f"{hold}/{f}", f"{src}/{f}")
+    run()
+    streamed = spark.read.parquet(f"{root}/sink")
+    batch = score_requests(raw, base_run.bundle)
+    assert streamed.count() == raw.count()
+    assert sorted(map(tuple, streamed.select(*batch.columns).collect())) == sorted(map(tuple, batch.collect()))
