@@ -34,7 +34,7 @@ class ForestParams:
     seed: int = 42
     max_bins: int = 32
     feature_subset: str = "all"
-    rows_per_fit_partition: int = 10_000
+    rows_per_fit_partition: int = 2_500
     max_fit_partitions: int = 4096
     max_memory_mb: int | None = None
 
