@@ -7,6 +7,8 @@ partial aggregation folds repeated rows before they are shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,12 +65,20 @@ def series_coverage(clean: DataFrame) -> DataFrame:
     )
 
 
-def calendar_gaps(clean: DataFrame, *, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def calendar_gaps(
+    clean: DataFrame,
+    *,
+    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Per series: observed days, gaps between consecutive observed days and their sizes.
 
     Consecutive days come from the block-wise ordering, so a long series is not one task.
+    ``stage``, when given, materializes the distinct days, which the ordering reads three times.
     """
     days = clean.select("series_id", F.to_date("ts").alias("day")).distinct()
+    if stage is not None:
+        days = stage(days)
     framed = sequence_frame(days, ["series_id"], ["day"], prev_col="day", rows_per_block=rows_per_block)
     diff = F.datediff(F.col("day"), F.col("day_prev"))
     return (

@@ -9,6 +9,7 @@ from signalcast.operators.features import FEATURE_COLUMNS
 from signalcast.plans import inputs
 from signalcast.plans.features import ROWS_PER_BLOCK
 from signalcast.plans.forecasts import DENSITY_SQL_TEMPLATE, HISTOGRAM_SQL_TEMPLATE
+from signalcast.session import materialize
 
 TARGET = "price_change"
 TARGET_BINS = 80
@@ -78,7 +79,11 @@ def series_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calendar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series, calendar days without observations between its first and last day."""
-    return quality.calendar_gaps(inputs.clean_signal_table(spark, tables_dir), rows_per_block=ROWS_PER_BLOCK)
+    return quality.calendar_gaps(
+        inputs.clean_signal(spark, tables_dir),
+        rows_per_block=ROWS_PER_BLOCK,
+        stage=lambda df: materialize(spark, df, "observed_days"),
+    )
 
 
 def price_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
