@@ -1,7 +1,6 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -49,11 +48,3 @@ def odd_tables() -> str:
     if not os.path.isdir(odd):
         pytest.skip("no odd tables next to the scale folders")
     return odd
-
-
-def duck_query(tables_dir: str, sql: str):
-    con = duckdb.connect()
-    for name in os.listdir(tables_dir):
-        if name.endswith(".parquet"):
-            con.sql(f"CREATE VIEW {name[:-8]} AS SELECT * FROM '{tables_dir}/{name}'")
-    return con.sql(sql).df()

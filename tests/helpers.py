@@ -1,7 +1,9 @@
 """Comparison helpers for tests."""
 
 import math
+import os
 
+import duckdb
 import numpy as np
 import pandas as pd
 
@@ -34,3 +36,12 @@ def _eq(p, q) -> bool:
     if p is None or (isinstance(p, float) and math.isnan(p)) or p is pd.NaT:
         return q is None or (isinstance(q, float) and math.isnan(q)) or q is pd.NaT
     return str(p) == str(q)
+
+
+def duck_query(tables_dir: str, sql: str) -> pd.DataFrame:
+    """Runs ``sql`` in DuckDB with every Parquet table of ``tables_dir`` as a view of its name."""
+    con = duckdb.connect()
+    for name in os.listdir(tables_dir):
+        if name.endswith(".parquet"):
+            con.sql(f"CREATE VIEW {name[:-8]} AS SELECT * FROM '{tables_dir}/{name}'")
+    return con.sql(sql).df()
