@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and splits skewed partitions
 # at run time, and timestamps are compared without a zone.
@@ -60,3 +60,36 @@ def materialize(spark: SparkSession, df, kind: str):
     path = new_path(spark, f"stage/{kind}")
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
+
+
+class Workspace:
+    """The intermediate tables of one job, removed once the job's result is written.
+
+    ``table`` writes a step's rows under the shared folder and returns them read back.
+    ``result`` does the same for the job's outcome, in a folder of its own, and then deletes the
+    intermediate tables, which nothing refers to any more.  Only folders that this object made
+    are ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.name = name
+        self._made: list[str] = []
+
+    def table(self, df: DataFrame, step: str) -> DataFrame:
+        path = new_path(self.spark, f"stage/{self.name}/{step}")
+        self._made.append(path)
+        df.write.mode("error").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def result(self, df: DataFrame) -> DataFrame:
+        path = new_path(self.spark, f"result/{self.name}")
+        df.write.mode("error").parquet(path)
+        self.clear()
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        jvm, conf = self.spark._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        while self._made:
+            path = jvm.org.apache.hadoop.fs.Path(self._made.pop())
+            path.getFileSystem(conf).delete(path, True)
