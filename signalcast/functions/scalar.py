@@ -6,6 +6,8 @@ inside the JVM under whole-stage code generation; nothing calls back into Python
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -216,3 +218,16 @@ def inverse_normal_cdf(p) -> Column:
         .when(F.abs(q) <= 0.425, central)
         .otherwise(outer)
     )
+
+
+def json_object(text: str | Column, fields: Sequence[str], *, allow_nan: bool = False) -> Column:
+    """The named fields of a JSON object as text, in a struct; NULL unless the text is one complete object.
+
+    Text after the object makes it incomplete.  Names match exactly; of a repeated name the last
+    value counts.  Numbers, words and nested values come as they are written.
+    """
+    body = F.col(text) if isinstance(text, str) else text
+    kind = "array<struct<" + ",".join(f"`{f}`:string" for f in fields) + ">>"
+    # Only inside a list does the parser look at what follows the object.
+    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), kind, {"allowNonNumericNumbers": str(allow_nan).lower()})
+    return F.when(F.size(items) == 1, items[0])

@@ -35,7 +35,6 @@ class ForestParams:
     max_bins: int = 32
     feature_subset: str = "all"
     rows_per_fit_partition: int = 2_500
-    max_fit_partitions: int = 4096
     max_memory_mb: int | None = None
 
 
@@ -114,6 +113,10 @@ def apply_scaler(df: DataFrame, stats: ScalerStats | None, features: Sequence[st
     return df.select(*[replacements.get(c, F.col(c)) for c in df.columns])
 
 
+class InfiniteFeatureError(ValueError):
+    """A model feature holds an infinite value, which a forest cannot use."""
+
+
 def check_finite(df: DataFrame, features: Sequence[str]) -> None:
     """Raises naming the first feature that holds an infinite value; a forest cannot use them."""
     inf = F.lit(float("inf"))
@@ -121,7 +124,7 @@ def check_finite(df: DataFrame, features: Sequence[str]) -> None:
     row = df.agg(*flags).collect()[0]
     for name in features:
         if row[name]:
-            raise ValueError(f"column {name} holds infinite values; the model cannot be fitted on them")
+            raise InfiniteFeatureError(f"column {name} holds infinite values; the model cannot be fitted on them")
 
 
 def _memory_mb(text: str | None, default_mb: int = 1024) -> int:
@@ -161,7 +164,7 @@ def fit_forest(
     over those partitions.
     """
     n_train = train.count()
-    parts = min(params.max_fit_partitions, max(1, math.ceil(n_train / params.rows_per_fit_partition)))
+    parts = max(1, math.ceil(n_train / params.rows_per_fit_partition))
     prepared = (
         train.select("series_id", "ts", *features, label.alias(LABEL_COL))
         .repartition(parts, "series_id", "ts")
@@ -183,9 +186,12 @@ def fit_forest(
     return forest.fit(assembled)
 
 
-def predict(df: DataFrame, bundle: Bundle, out_col: str = "predicted") -> DataFrame:
+def predict(
+    df: DataFrame, bundle: Bundle, out_col: str = "predicted", *, invert_target: bool = True
+) -> DataFrame:
     """Adds ``out_col``: the forest's output for the scaled features, mapped back to price units.
 
+    With ``invert_target=False`` it is the forest's own output, on the scale it was trained on.
     Rows with a NULL feature get a NULL prediction.  Inference runs inside the JVM.
     """
     features = list(bundle.features)
@@ -202,7 +208,7 @@ def predict(df: DataFrame, bundle: Bundle, out_col: str = "predicted") -> DataFr
     ).transform(staged)
     scored = bundle.forest.setFeaturesCol(VECTOR_COL).setPredictionCol(RAW_PREDICTION_COL).transform(assembled)
     raw = F.col(RAW_PREDICTION_COL)
-    value = signed_exp(raw) if bundle.target_transform else raw
+    value = signed_exp(raw) if bundle.target_transform and invert_target else raw
     return scored.withColumn(out_col, F.when(F.col("_complete"), value)).drop(
         VECTOR_COL, RAW_PREDICTION_COL, "_complete", *[f"_s_{f}" for f in features]
     )

@@ -28,12 +28,23 @@ def _grouped(df: DataFrame, keys: Sequence[str]):
 
 
 def _with_group_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Ungrouped statistics get a constant key so that joins stay equi-joins."""
+    """Ungrouped statistics get a constant key, so that both cases share their code."""
     if keys:
         return df, list(keys)
     return df.withColumn("_g", F.lit(0)), ["_g"]
 
 
+def _with_bounds(vals: DataFrame, stats: DataFrame, keys: Sequence[str], gkeys: list[str]) -> DataFrame:
+    """Each value with its group's statistics.  Without groups they are one row, used as constants."""
+    if keys:
+        return vals.join(stats, gkeys, "inner")
+    names = [c for c in stats.columns if c not in gkeys]
+    row = stats.first()
+    if row is None:
+        return vals.limit(0).select("*", *(F.lit(None).cast(stats.schema[c].dataType).alias(c) for c in names))
+    return vals.select("*", *(F.lit(row[c]).cast(stats.schema[c].dataType).alias(c) for c in names))
+
+
 def r2_expr(n: Column, sse: Column, sst: Column) -> Column:
     """``1 - SSE/SST``; 1 when both are 0, 0 when only SST is 0, NULL below two rows."""
     return (
@@ -228,7 +239,7 @@ def histogram(df: DataFrame, keys: Sequence[str], col: str, bins: int) -> DataFr
     down = F.when((guess > 0) & (F.col("_v") < edge(guess)), guess - 1).otherwise(guess)
     up = F.when((down < bins - 1) & (F.col("_v") >= edge(down + 1)), down + 1).otherwise(down)
     counts = (
-        vals.join(stats, gkeys, "inner")
+        _with_bounds(vals, stats, keys, gkeys)
         .withColumn("bin", up)
         .groupBy(*gkeys, "bin")
         .agg(F.count(F.lit(1)).alias("count"))
@@ -275,11 +286,13 @@ def kernel_density(
     grid_x = F.col("_lo") + F.col("point") * (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1))
     z = (grid_x - F.col("_v")) / F.col("_h")
     kernel = F.exp(F.lit(-0.5) * z * z) / F.lit(math.sqrt(2.0 * math.pi))
+    # Equal values have equal kernels, so each is computed once and weighed by its count.
+    weighed = vals.groupBy(*gkeys, "_v").agg(F.count(F.lit(1)).alias("_w"))
     sums = (
-        vals.join(stats, gkeys, "inner")
+        _with_bounds(weighed, stats, keys, gkeys)
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .groupBy(*gkeys, "point", "_n", "_h", "_lo", "_hi")
-        .agg(F.sum(kernel).alias("_k"))
+        .agg(F.sum(kernel * F.col("_w")).alias("_k"))
     )
     density = F.col("_k") / (F.col("_n") * F.col("_h"))
     return sums.select(

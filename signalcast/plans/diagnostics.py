@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from signalcast.operators import stats
 from signalcast.operators.features import FEATURE_COLUMNS
+from signalcast.operators.model import InfiniteFeatureError
+from signalcast.operators.sequence import sequence_frame
 from signalcast.plans import analysis, inputs, training
 from signalcast.plans.features import ROWS_PER_BLOCK
 from signalcast.plans.records import load_run_metrics
-from signalcast.sources.predictions import read_predictions_csv
+from signalcast.sources.predictions import TEST_PREDICTION_SCHEMA, read_predictions_csv
 from signalcast.sources.tables import read_table
 
 REPORT_SCHEMA = "section string, label string, x double, y double"
@@ -110,7 +112,7 @@ def exploration_notebook(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _run_predictions(spark: SparkSession, run: training.TrainedRun) -> DataFrame:
-    return read_predictions_csv(spark, run.predictions_path)
+    return read_predictions_csv(spark, run.predictions_path, schema=TEST_PREDICTION_SCHEMA)
 
 
 def training_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,8 +120,7 @@ def training_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     residual scatter, the 50-bin residual histogram with its density, and the prediction file."""
     run = training.trained(spark, tables_dir, training.BASE)
     preds = _run_predictions(spark, run).withColumn("_run", F.lit(0))
-    ranked = stats.ranked_values(preds, ["_run"], "actual", rows_per_block=ROWS_PER_BLOCK)[0]
-    ranked = ranked.select(F.col("_pos").alias("position"), F.col("_v").alias("actual"))
+    ranked = sequence_frame(preds, ["_run"], ["actual", "series_id", "row_id"], rows_per_block=ROWS_PER_BLOCK)
     ordered = preds.select("actual", "predicted")
     importances = training.feature_importances(spark, tables_dir)
     hist = stats.histogram(preds, [], "residual", RESIDUAL_BINS)
@@ -128,6 +129,7 @@ def training_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _union(
         [
             _rows(ranked, "actual_sorted", "actual", "position", "actual"),
+            _rows(ranked, "predicted_by_actual", "predicted", "position", "predicted"),
             _rows(ordered, "actual_vs_predicted", "predicted", "actual", "predicted"),
             _rows(importances, "importance", "feature", "position", "importance", label_col=True),
             _rows(preds, "residual_scatter", "residual", "predicted", "residual"),
@@ -157,7 +159,7 @@ def extended_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]
     try:
         run = training.trained(spark, tables_dir, training.EXTENDED)
-    except ValueError:
+    except InfiniteFeatureError:
         run = None
     if run is not None:
         preds = _run_predictions(spark, run)

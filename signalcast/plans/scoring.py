@@ -42,8 +42,11 @@ def base_bundle(spark: SparkSession, tables_dir: str) -> mdl.Bundle:
 
 
 def score_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every scoring request scored with the saved base model, invalid ones kept with errors."""
-    bundle = base_bundle(spark, tables_dir)
+    """Every scoring request scored with the saved base model, invalid ones kept with errors.
+
+    Fails before it reads any request if no base model was trained on these tables.
+    """
+    bundle = mdl.load_bundle(spark, training.saved(spark, tables_dir, training.BASE).bundle_path)
     return score_requests(read_table(spark, tables_dir, "score_requests"), bundle)
 
 

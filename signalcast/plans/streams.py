@@ -58,15 +58,11 @@ def request_errors_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def request_dedupe_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scoring requests once per request id, de-duplicated as a stream with checkpointed state."""
+    """Scoring requests once per request id, de-duplicated as they arrive, also across restarts."""
     root = new_path(spark, "request_dedupe")
-    query = jobs.start_request_dedupe(
-        table_stream(spark, tables_dir, "score_requests", files_per_trigger=1),
-        f"{root}/sink",
-        f"{root}/checkpoint",
-    )
-    query.awaitTermination()
-    return spark.read.parquet(f"{root}/sink")
+    requests = table_stream(spark, tables_dir, "score_requests", files_per_trigger=1)
+    jobs.start_request_dedupe(requests, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema(requests.schema).parquet(f"{root}/sink")
 
 
 def incremental_build_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A training job splits each series by time, fits the scaler on training rows only, fits one
 pooled forest, evaluates it on the held-out rows and saves the bundle, the metrics record and
-the test prediction table under the session's shared folder.  Trained bundles are kept for the
-rest of the session, keyed by input folder and model kind, so scoring jobs reuse them.
+the test prediction table under the session's shared folder.  Training jobs always train.  Jobs
+that use a model take the session's last one for the same input files and model kind.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from signalcast.plans import inputs
 from signalcast.plans.features import ROWS_PER_BLOCK
 from signalcast.session import new_path, shared_dir
 from signalcast.sources.metrics import write_metrics
-from signalcast.sources.predictions import write_predictions_csv
+from signalcast.sources.predictions import TEST_PREDICTION_SCHEMA, read_predictions_csv, write_predictions_csv
 
 SPLIT_FRACTION = 0.8
 
@@ -62,8 +62,18 @@ _FEATURES: dict[str, str] = {}
 _RUNS: dict[tuple[str, str], TrainedRun] = {}
 
 
-def _digest(tables_dir: str) -> str:
-    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+def _digest(spark: SparkSession, tables_dir: str) -> str:
+    """Changes whenever a file of the input tables is added, removed or rewritten."""
+    seen = [shared_dir(spark)]
+    for table in ("signal_points", "price_points"):
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{tables_dir}/{table}.parquet")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        found = []
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+        seen += sorted(found)
+    return hashlib.sha1("\n".join(seen).encode()).hexdigest()[:16]
 
 
 def split_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,9 +81,9 @@ def split_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Writing it cuts the lineage: every model and every scoring job reads the same rows.
     """
-    key = f"{shared_dir(spark)}|{tables_dir}"
+    key = _digest(spark, tables_dir)
     if key not in _FEATURES:
-        path = new_path(spark, f"split_features/{_digest(tables_dir)}")
+        path = new_path(spark, f"split_features/{key}")
         features = inputs.feature_table_written(spark, tables_dir, rows_per_block=ROWS_PER_BLOCK)
         chronological_split(features, SPLIT_FRACTION, rows_per_block=ROWS_PER_BLOCK).write.parquet(path)
         _FEATURES[key] = path
@@ -112,7 +122,9 @@ def train(
         "predicted",
         (F.col("price_change") - F.col("predicted")).alias("residual"),
     )
-    write_predictions_csv(predicted.withColumnRenamed("row_id", "row_label"), predictions_path)
+    write_predictions_csv(predicted, predictions_path)
+    # The metrics come from the written rows, so the forest scores them once.
+    predicted = read_predictions_csv(spark, predictions_path, schema=TEST_PREDICTION_SCHEMA)
 
     counts = split.agg(
         F.count(F.lit(1)).alias("n_samples"),
@@ -129,24 +141,39 @@ def train(
         "features": features,
         "target_transform": kind.target_transform,
     }
-    write_metrics(spark.createDataFrame([metrics], METRICS_SCHEMA), metrics_path)
+    write_metrics(spark.createDataFrame([metrics | {"model": kind.name}], f"model string, {METRICS_SCHEMA}"), metrics_path)
     return TrainedRun(kind, bundle, bundle_path, metrics, predictions_path)
 
 
+def train_new(spark: SparkSession, tables_dir: str, kind: ModelKind = BASE) -> TrainedRun:
+    """Trains ``kind`` on ``tables_dir`` and remembers the run for jobs that use the model."""
+    key = _digest(spark, tables_dir)
+    root = new_path(spark, f"runs/{key}/{kind.name}")
+    run = _RUNS[key, kind.name] = train(
+        spark,
+        split_features(spark, tables_dir),
+        kind,
+        bundle_path=f"{root}/bundle",
+        metrics_path=f"{root}/metrics",
+        predictions_path=f"{root}/predictions",
+    )
+    return run
+
+
+def saved(spark: SparkSession, tables_dir: str, kind: ModelKind = BASE) -> TrainedRun:
+    """The last run of ``kind`` on the files now in ``tables_dir``."""
+    run = _RUNS.get((_digest(spark, tables_dir), kind.name))
+    if run is None:
+        raise mdl.BundleNotFoundError(f"no {kind.name} model was trained on {tables_dir}")
+    return run
+
+
 def trained(spark: SparkSession, tables_dir: str, kind: ModelKind = BASE) -> TrainedRun:
-    """The trained run of ``kind`` on ``tables_dir``, training it on first use in this session."""
-    key = (f"{shared_dir(spark)}|{tables_dir}", kind.name)
-    if key not in _RUNS:
-        root = new_path(spark, f"runs/{_digest(tables_dir)}/{kind.name}")
-        _RUNS[key] = train(
-            spark,
-            split_features(spark, tables_dir),
-            kind,
-            bundle_path=f"{root}/bundle",
-            metrics_path=f"{root}/metrics",
-            predictions_path=f"{root}/predictions",
-        )
-    return _RUNS[key]
+    """The last run of ``kind`` on the files now in ``tables_dir``, trained first if there is none."""
+    try:
+        return saved(spark, tables_dir, kind)
+    except mdl.BundleNotFoundError:
+        return train_new(spark, tables_dir, kind)
 
 
 def _metrics_frame(spark: SparkSession, run: TrainedRun) -> DataFrame:
@@ -155,17 +182,17 @@ def _metrics_frame(spark: SparkSession, run: TrainedRun) -> DataFrame:
 
 def train_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base model: three standardized features, signed-log target, 200 trees of depth 12, seed 42."""
-    return _metrics_frame(spark, trained(spark, tables_dir, BASE))
+    return _metrics_frame(spark, train_new(spark, tables_dir, BASE))
 
 
 def train_extended(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extended model: all nine features, seed 0, saved apart from the base model."""
-    return _metrics_frame(spark, trained(spark, tables_dir, EXTENDED))
+    return _metrics_frame(spark, train_new(spark, tables_dir, EXTENDED))
 
 
 def train_base_untransformed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The base model learning raw price changes, for comparison."""
-    return _metrics_frame(spark, trained(spark, tables_dir, BASE_UNTRANSFORMED))
+    return _metrics_frame(spark, train_new(spark, tables_dir, BASE_UNTRANSFORMED))
 
 
 def fit_scaler(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,7 +219,7 @@ def extended_feature_importances(spark: SparkSession, tables_dir: str) -> DataFr
     """Each of the nine features' share in the extended forest; no rows if it cannot be trained."""
     try:
         run = trained(spark, tables_dir, EXTENDED)
-    except ValueError:
+    except mdl.InfiniteFeatureError:
         return spark.createDataFrame([], "feature string, position int, importance double")
     return mdl.importance_table(spark, run.bundle)
 
@@ -227,7 +254,7 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     for kind in (BASE, EXTENDED, BASE_UNTRANSFORMED):
         try:
             run = trained(spark, tables_dir, kind)
-        except ValueError:
+        except mdl.InfiniteFeatureError:
             continue
         m = run.metrics
         rows.append((kind.name, m["n_test"], m["mse"], m["rmse"], m["r2"]))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from signalcast.functions.scalar import parse_date_text, parse_decimal_text
 from signalcast.sources.metrics import parse_run_metrics
+from signalcast.sources.predictions import read_named_csv
 
 ISO_DATE = "yyyy-MM-dd"
 
@@ -20,14 +21,13 @@ def read_series_csv(
     ts_format: str = ISO_DATE,
     out_value: str = "data",
 ) -> DataFrame:
-    """Reads a dated series from CSV files with a header, every column as text.
+    """Reads two columns of CSV files by their names in the header, whatever else the files hold.
 
     Returns ``ts timestamp_ntz`` and ``out_value double``.  Missing-value tokens and empty text
     load as NULL and numbers are parsed explicitly; a time that does not match ``ts_format``
     raises when the rows are read, so a wrong format is noticed instead of silently losing rows.
     """
-    schema = f"`{ts_col}` string, `{value_col}` string"
-    raw = spark.read.schema(schema).option("header", "true").csv(path)
+    raw = read_named_csv(spark, path).select(ts_col, value_col)
     return raw.select(
         parse_date_text(ts_col, ts_format).alias("ts"),
         parse_decimal_text(value_col).alias(out_value),

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalcast.functions.scalar import nan_to_null
+from signalcast.functions.scalar import json_object, nan_to_null
 
 BASE_MODEL = "base"
 EXTENDED_MODEL = "extended"
 EXTENDED_FILE = "metrics_extended.json"
 
-# Fields of a metrics file; bare NaN is accepted as a number and read as missing.
-METRICS_JSON_SCHEMA = (
-    "mse double, r2 double, n_samples bigint, features array<string>, "
-    "target_transform boolean, _corrupt_record string"
-)
+METRICS_FIELDS = ("mse", "r2", "n_samples", "features", "target_transform", "model")
 METRICS_COLUMNS = [
     "run_id",
     "written_at",
@@ -34,39 +30,25 @@ def parse_run_metrics(df: DataFrame, keep: tuple[str, ...] = ("run_id", "written
     """Typed metrics per stored file; ``readable`` is false for a body that is not a complete object.
 
     ``df`` has ``file_name`` and ``payload`` plus the ``keep`` columns, which pass through first.
-    ``model`` is 'extended' for the extended model's file name and 'base' otherwise.
+    ``model`` is what the record says, or else 'extended' for the extended model's file name and
+    'base' otherwise.  A field of an unexpected type is NULL and leaves the others readable.
     """
-    parsed = F.from_json(
-        F.col("payload"),
-        METRICS_JSON_SCHEMA,
-        {"columnNameOfCorruptRecord": "_corrupt_record", "allowNonNumericNumbers": "true"},
-    )
-    body = F.regexp_replace(F.col("payload"), r"^\s+|\s+$", "")
-    readable = (
-        F.col("_j").isNotNull()
-        & F.col("_j._corrupt_record").isNull()
-        & body.startswith("{")
-        & body.endswith("}")
-    )
-    model = F.when(F.col("file_name") == F.lit(EXTENDED_FILE), F.lit(EXTENDED_MODEL)).otherwise(
-        F.lit(BASE_MODEL)
-    )
-    out = df.withColumn("_j", parsed).withColumn("readable", F.coalesce(readable, F.lit(False)))
+    out = df.withColumn("_j", json_object("payload", METRICS_FIELDS, allow_nan=True))
 
-    def field(name: str):
-        return F.when(F.col("readable"), F.col(f"_j.{name}"))
+    def number(name: str) -> Column:
+        return nan_to_null(F.regexp_replace(f"_j.{name}", '"', "").try_cast("double"))
 
-    mse = nan_to_null(field("mse"))
+    by_file = F.when(F.col("file_name") == F.lit(EXTENDED_FILE), F.lit(EXTENDED_MODEL)).otherwise(F.lit(BASE_MODEL))
     return out.select(
         *keep,
-        model.alias("model"),
-        "readable",
-        mse.alias("mse"),
-        F.sqrt(mse).alias("rmse"),
-        nan_to_null(field("r2")).alias("r2"),
-        field("n_samples").alias("n_samples"),
-        field("features").alias("features"),
-        field("target_transform").alias("target_transform"),
+        F.coalesce("_j.model", by_file).alias("model"),
+        F.col("_j").isNotNull().alias("readable"),
+        number("mse").alias("mse"),
+        F.sqrt(number("mse")).alias("rmse"),
+        number("r2").alias("r2"),
+        number("n_samples").cast("long").alias("n_samples"),
+        F.from_json("_j.features", "array<string>").alias("features"),
+        F.col("_j.target_transform").try_cast("boolean").alias("target_transform"),
     )
 
 

@@ -4,25 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalcast.functions.scalar import DECIMAL_PATTERN, finite_or_null, strip_ws
+from signalcast.functions.scalar import DECIMAL_PATTERN, finite_or_null, json_object, strip_ws
 
 # Fields a scoring request must carry, in model order.
 REQUEST_FIELDS = ("data_lag1", "data_change_prev_day", "data_rolling_mean")
 PAYLOAD_ERROR = "payload"
-_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-
-
-def _field_value(doc: Column, name: str) -> Column:
-    """The field as a double when it is a JSON number or a string holding a decimal number."""
-    field = F.try_variant_get(doc, f"$.{name}", "variant")
-    kind = F.schema_of_variant(field)
-    as_number = F.try_variant_get(field, "$", "double")
-    text = strip_ws(F.try_variant_get(field, "$", "string"))
-    from_text = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(kind.rlike(_NUMBER_TYPES), as_number).when(kind == F.lit("STRING"), from_text)
 
 
 def validate_requests(df: DataFrame, fields: Sequence[str] = REQUEST_FIELDS, payload: str = "payload") -> DataFrame:
@@ -33,12 +22,11 @@ def validate_requests(df: DataFrame, fields: Sequence[str] = REQUEST_FIELDS, pay
     NULL for invalid fields and invalid bodies.  Parsing is the built-in JSON reader, so it runs
     in the JVM per batch, never as Python per row.
     """
-    doc = F.try_parse_json(F.col(payload))
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
-    out = df.withColumn("_doc", F.when(is_object, doc)).withColumn("_obj", is_object)
+    out = df.withColumn("_doc", json_object(payload, fields)).withColumn("_obj", F.col("_doc").isNotNull())
     for name in fields:
-        raw = F.when(F.col("_obj"), _field_value(F.col("_doc"), name))
-        out = out.withColumn("_raw", raw).withColumn(name, finite_or_null("_raw")).drop("_raw")
+        text = strip_ws(F.col(f"_doc.{name}"))
+        number = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+        out = out.withColumn("_raw", number).withColumn(name, finite_or_null("_raw")).drop("_raw")
     field_errors = F.array_compact(
         F.array(*[F.when(F.col(name).isNull(), F.lit(name)) for name in fields])
     )

@@ -15,7 +15,7 @@ from signalcast.sources import requests as req
 from signalcast.sources.signal import BAD_DATE, BAD_VALUE, with_parsed_signal
 from signalcast.streaming import snapshots
 
-# How late a redelivered or out-of-order request may arrive and still be matched or counted.
+# How late an out-of-order request may arrive and still be counted in its hour.
 REQUEST_LATENESS = "3 days"
 
 SIGNAL_QUALITY_SCHEMA = (
@@ -58,22 +58,29 @@ def start_request_dedupe(
     sink_path: str,
     checkpoint_path: str,
     *,
-    lateness: str = REQUEST_LATENESS,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Emits each request id once, keeping the seen ids in checkpointed state.
+    """Emits each request id once, however late its first delivery or a redelivery arrives.
 
-    A redelivery repeats the whole row, ``received_at`` included, so the key (request_id,
-    received_at) under a watermark is exact and lets state for old requests expire.
+    A redelivery repeats the whole row, ``received_at`` included, so a batch only has to be compared
+    with what the sink already holds for the batch's own days.  The sink, partitioned by day, is
+    the memory of what was emitted: it survives restarts, and a batch that is run again after a
+    failure finds its own rows there.
     """
-    timed = requests.withColumn("_event_time", ntz_to_instant("received_at"))
-    deduped = (
-        timed.withWatermark("_event_time", lateness)
-        .dropDuplicates(["request_id", "_event_time"])
-        .drop("_event_time")
-    )
-    writer = deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint_path).outputMode("append")
-    return _trigger(writer, available_now, None).start(sink_path)
+    spark = requests.sparkSession
+    day = F.coalesce(F.to_date("received_at").cast("string"), F.lit("none")).alias("day")
+    held = spark.createDataFrame([], requests.schema).select("*", day)
+    held.write.mode("append").partitionBy("day").parquet(sink_path)
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        new = batch.select("*", day).dropDuplicates(["request_id"])
+        days = [r[0] for r in new.select("day").distinct().collect()]
+        seen = spark.read.schema(held.schema).parquet(sink_path).where(F.col("day").isin(days))
+        fresh = new.join(seen.select("request_id"), "request_id", "left_anti").select(held.columns)
+        fresh.write.mode("append").partitionBy("day").parquet(sink_path)
+
+    writer = requests.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write)
+    return _trigger(writer, available_now, None).start()
 
 
 def signal_quality_counts(signal: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalcast.sources.files import read_metrics_files, read_series_csv
-from signalcast.sources.metrics import write_metrics
+from signalcast.sources.metrics import parse_run_metrics, write_metrics
 from signalcast.sources.predictions import read_predictions_csv, write_predictions_csv
 
 
@@ -56,3 +56,36 @@ def test_prediction_csv_round_trip_is_exact(spark, tmp_path):
     write_predictions_csv(df, path)
     back = read_predictions_csv(spark, path)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_series_columns_are_found_by_name(spark, tmp_path):
+    path = tmp_path / "prices.csv"
+    path.write_text("Open,Date,Note,Price\n9.0,2024-01-01,x,1.5\n8.0,2024-01-02,y,2.5\n")
+    rows = read_series_csv(spark, os.fspath(path), value_col="Price", out_value="price").orderBy("ts").collect()
+    assert [r["price"] for r in rows] == [1.5, 2.5]
+
+
+def test_prediction_columns_are_found_by_name(spark, tmp_path):
+    path = tmp_path / "run.csv"
+    path.write_text("series_id,row_id,actual,predicted\n7,1,2.0,3.5\n")
+    row = read_predictions_csv(spark, os.fspath(path), schema="row_id long, series_id long, predicted double").first()
+    assert tuple(row) == (1, 7, 3.5)
+
+
+@pytest.mark.parametrize(
+    ("body", "readable", "n_samples"),
+    [
+        ('{"mse": 4.0, "n_samples": 5.0}', True, 5),
+        ('{"mse": 4.0, "n_samples": "many"}', True, None),
+        ('{"mse": 1.0, "mse": 4.0, "n_samples": 5}', True, 5),
+        ('{"mse": 4.0}{"mse": 4.0}', False, None),
+        ('{"mse": 4.0} xyz', False, None),
+        ('{"mse": 4.0', False, None),
+        ("[1]", False, None),
+        ("", False, None),
+    ],
+)
+def test_metrics_bodies(spark, body, readable, n_samples):
+    df = spark.createDataFrame([(1, "metrics.json", body)], "run_id long, file_name string, payload string")
+    row = parse_run_metrics(df, keep=("run_id",)).first()
+    assert (row["readable"], row["mse"], row["n_samples"]) == (readable, 4.0 if readable else None, n_samples)
