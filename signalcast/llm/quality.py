@@ -13,6 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalcast.llm.matches import bound
 from signalcast.llm.trees import Test, fit_forest, paths
 
 
@@ -48,24 +49,30 @@ class RuleModel:
     intercept: float
     rules: list[tuple[tuple[Test, ...], float]]
 
-    def score(self) -> Column:
+    def score(self, row: Column | None = None) -> Column:
+        """The chance for the statistics in a struct, or else in columns of their names."""
         total = F.lit(self.intercept)
         for rule, weight in self.rules:
-            total = total + F.when(holds(rule, self.names), weight).otherwise(0.0)
+            total = total + F.when(holds(rule, self.names, row), weight).otherwise(0.0)
         return 1 / (1 + F.exp(-total))
 
+    def score_text(self, text: Column) -> Column:
+        """The chance for a text.  As one expression it reads the text once, also in a filter."""
+        return bound(F.struct(*(c.alias(n) for n, c in text_statistics(text).items())), self.score)
+
     def __str__(self) -> str:
         said = [
-            " and ".join(f"{self.names[f]} {'<=' if most else '>'} {bound:.4g}" for f, most, bound in rule) + f": {w:+.2f}"
+            " and ".join(f"{self.names[f]} {'<=' if most else '>'} {limit:.4g}" for f, most, limit in rule) + f": {w:+.2f}"
             for rule, w in sorted(self.rules, key=lambda r: -abs(r[1]))
         ]
         return "\n".join([f"always: {self.intercept:+.2f}", *said])
 
 
-def holds(rule: tuple[Test, ...], names: list[str]) -> Column:
+def holds(rule: tuple[Test, ...], names: list[str], row: Column | None = None) -> Column:
     held = F.lit(True)
-    for feature, most, bound in rule:
-        held = held & (F.col(names[feature]) <= bound if most else F.col(names[feature]) > bound)
+    for feature, most, limit in rule:
+        value = F.col(names[feature]) if row is None else row[names[feature]]
+        held = held & (value <= limit if most else value > limit)
     return held
 
 

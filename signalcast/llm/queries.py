@@ -93,8 +93,7 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, and whether it is good enough to keep."""
     docs = _read(spark, tables_dir, "documents")
     model = quality_model(docs, _read(spark, tables_dir, "labels"))
-    described = docs.select("doc_id", *(c.alias(n) for n, c in quality.text_statistics(F.col("text")).items()))
-    scored = described.select("doc_id", held_out().alias("held_out"), model.score().alias("score"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), model.score_text(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int"))
 
 
