@@ -91,7 +91,7 @@ def fit_rules(
     parts = 1 << 30
     fits = F.pmod(F.xxhash64(sample_key), F.lit(parts)) < int(min(1.0, most_rows / total) * parts)
     # One row in each of a few blocks per task: a small, fixed table that the trainers read many times.
-    sample = rows.where(fits).select(*names, F.col(label).cast("double").alias(label)).cache()
+    sample = rows.where(fits).select(*names, F.col(label).cast("double").alias(label)).repartition(4).cache()
     rules = sorted(set().union(*(paths(tree) for tree in fit_forest(sample, names, label, trees=24, depth=3))))
     flags = [f"__r{i}" for i in range(len(rules))]
     marked = sample.select(label, *(holds(r, names).cast("double").alias(f) for r, f in zip(rules, flags, strict=True)))
