@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-MOST_WORDS = 300_000
+MOST_WORDS = 600_000
 MOST_PAIRS = 2_000_000
 SLICE_BYTES = 4_000_000
 
