@@ -2,8 +2,11 @@
 
 1. Documents with equal shingle sets become one class.
 2. Sets that could be similar enough are brought together.  Shingles fall into segments by their hash.  Two
-   linked sets differ in at most D shingles, so with more than D segments at least one is equal in
-   both.  Classes that share a segment, directly or through others, form a grove.
+   linked sets differ in at most D shingles, so of D + 1 + S segments at least S + 1 are equal in
+   both.  Each set therefore leaves out S segments that other sets have too, in an order that is the same for
+   all: one common segment remains in both.  A passage that many texts quote rarely fills more than S
+   segments, so it does not bring them together.  Classes that share a remaining segment, directly or through
+   others, form a grove.
 3. Each grove is a signature tree.  A node holds the combined bitmap of all shingles below it and
    the range of set sizes.  The tree is searched against itself from the root; pairs of nodes whose
    greatest possible overlap is too small are dropped, and the sets below the others are compared exactly.
@@ -18,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +32,8 @@ from signalcast.session import Workspace
 WORDS_64 = 16
 TREE_SHINGLES = 300_000
 LEAF = 8
-SPARE = 2
+LEAST_SPARE = 2
+SPARE_PER_CENT = 15  # segments that a set may leave out, of the number that may differ
 LESS = 0.75  # sizes of one band: from this share of its upper end
 
 
@@ -56,16 +61,17 @@ class Bands:
         return np.where(sizes >= smallest, own + 1, -1)
 
 
-def segment_keys(sets: list[np.ndarray], per_cent: int) -> list[np.ndarray]:
-    """For each set, a key for every segment; sets that link share at least one key.
+def segment_keys(sets: list[np.ndarray], per_cent: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each set, a key for every segment, and the key's side: twice the number of shared keys that
+    the set may leave out in that band, plus one in the next band.
 
-    A set with so many empty segments that a pair might agree in those alone has keys for them too.
+    Empty segments have no key and count as left out.  A set with so many of them that a pair might agree in
+    those alone has keys for them too and leaves out none.
     """
     sizes = np.array([len(s) for s in sets])
-    keys: list[list[np.ndarray]] = [[] for _ in sets]
-    if not len(sets) or not sizes.max():
-        return [np.zeros(0, np.uint64) for _ in sets]
-    bands = Bands(per_cent, int(sizes.max() / LESS) + 2)
+    keys: list[list[np.ndarray]] = [[np.zeros(0, np.uint64)] for _ in sets]
+    sides: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in sets]
+    bands = Bands(per_cent, int(max(sizes, default=0) / LESS) + 2)
     for later in (0, 1):
         band = np.where(sizes > 0, bands.of(np.maximum(sizes, 1), later), -1)
         apart = np.where(band >= 0, bands.most_apart[band], 0)
@@ -74,19 +80,22 @@ def segment_keys(sets: list[np.ndarray], per_cent: int) -> list[np.ndarray]:
             continue
         values = np.concatenate([sets[i] for i in some])
         owner = np.repeat(some, sizes[some])
-        parts = (apart + 1 + SPARE).astype(np.uint64)
+        spare = LEAST_SPARE + apart * SPARE_PER_CENT // 100
+        parts = (apart + 1 + spare).astype(np.uint64)
         segment = ((values >> np.uint64(32)) * parts[owner]) >> np.uint64(32)
         first = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(segment.astype(np.int64), prepend=-1) != 0))
         salt = mix(band.astype(np.uint64) + np.uint64(5))
         found = mix(np.add.reduceat(mix(values ^ np.uint64(0x5BD1E995)), first) + mix(segment[first] + salt[owner[first]]))
         full = np.bincount(owner[first], minlength=len(sets))
+        left_out = spare - (parts.astype(np.int64) - full)
         for i, own in zip(some.tolist(), np.split(found, np.cumsum(full[some])[:-1]), strict=True):
-            keys[i].append(own)
-            if int(parts[i]) - full[i] > SPARE:
+            if left_out[i] < 0:
                 taken = segment[first][owner[first] == i]
                 empty = np.setdiff1d(np.arange(int(parts[i]), dtype=np.uint64), taken)
-                keys[i].append(mix(mix(empty + salt[i]) + np.uint64(1)))
-    return [np.concatenate(k) if k else np.zeros(0, np.uint64) for k in keys]
+                own = np.concatenate([own, mix(mix(empty + salt[i]) + np.uint64(1))])
+            keys[i].append(own)
+            sides[i].append(np.full(len(own), 2 * max(left_out[i], 0) + later))
+    return [np.concatenate(k) for k in keys], [np.concatenate(k) for k in sides]
 
 
 def _set_key(values: np.ndarray) -> int:
@@ -100,16 +109,17 @@ def _sketch(n: int, per_cent: int):
         for batch in batches:
             for part, texts in chunks(batch, "text"):
                 sets = shingle_sets(texts, n)
-                keys = segment_keys(sets, per_cent)
-                ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
+                keys, sides = segment_keys(sets, per_cent)
+                ends = pa.array(np.cumsum([0, *map(len, keys)], dtype=np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys).view(np.int64))),
+                        pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys).view(np.int64))),
+                        pa.ListArray.from_arrays(ends, pa.array(np.concatenate(sides))),
                     ],
-                    names=["id", "size", "class", "keys"],
+                    names=["id", "size", "class", "keys", "sides"],
                 )
 
     return run
@@ -121,6 +131,63 @@ def _first_of_each(keys: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))
 
 
+OFFERED = "place long, class long, key long, side long, shared boolean"
+
+
+def _offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Marks keys that several classes of one batch have, and sends only one of these classes to the key's place."""
+    for batch in batches:
+        held = batch.column("keys")
+        keys, sides = (batch.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("keys", "sides"))
+        owners = np.repeat(batch.column("class").to_numpy(zero_copy_only=False), held.value_lengths().to_numpy(zero_copy_only=False))
+        order = np.lexsort((owners, keys))
+        keys, owners, sides = keys[order], owners[order].astype(np.int64), sides[order]
+        new = np.ones(len(keys), bool)  # equal texts in one batch count once
+        new[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
+        keys, owners, sides = keys[new], owners[new], sides[new]
+        if not len(keys):
+            continue
+        first = _first_of_each(keys)
+        lead = first == np.arange(len(keys))
+        shared = np.bincount(first, minlength=len(keys))[first] > 1
+        spread = mix((keys ^ owners).view(np.uint64)).view(np.int64)
+        for place, rows, known in ((keys, lead, False), (spread, shared, True)):
+            columns = [pa.array(c[rows]) for c in (place, owners, keys, sides)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.full(int(rows.sum()), known))], names=["place", "class", "key", "side", "shared"])
+
+
+def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys that more than one class has; rows come sorted by place and class."""
+    waiting = None  # the last key's only class so far
+    last = None  # the last key, if several classes have it
+    for batch in batches:
+        yield batch.filter(batch.column("shared")).select(["class", "key", "side"])
+        rest = batch.filter(pc.invert(batch.column("shared"))).select(["class", "key", "side"])
+        if not rest.num_rows:
+            continue
+        own, keys, sides = (c.to_numpy(zero_copy_only=False) for c in rest.columns)
+        if waiting is not None:
+            own, keys, sides = (np.append(w, c) for w, c in zip(waiting, (own, keys, sides), strict=True))
+        first = _first_of_each(keys)
+        shared = np.zeros(len(keys), bool)
+        shared[first[own != own[first]]] = True
+        shared = shared[first] | (keys == last if last is not None else False)
+        yield pa.RecordBatch.from_arrays([pa.array(c[shared]) for c in (own, keys, sides)], names=["class", "key", "side"])
+        last, waiting = (keys[-1], None) if shared[-1] else (None, (own[-1], keys[-1], sides[-1]))
+
+
+def _remaining_keys(sketches: DataFrame) -> DataFrame:
+    """``class`` and ``keys``: the shared keys of each class without those that it may leave out.
+
+    Keys that only one class has come first in the common order and link nothing.
+    """
+    offered = sketches.select("class", "keys", "sides").mapInArrow(_offer, OFFERED)
+    shared = offered.repartition("place").sortWithinPartitions("place", "class").mapInArrow(_keep_shared, "class long, key long, side long")
+    held = shared.groupBy("class", "side").agg(F.sort_array(F.collect_set("key")).alias("keys"))
+    left_out = F.floor(F.col("side") / 2).cast("int")
+    return held.where(F.size("keys") > left_out).select("class", F.slice("keys", left_out + 1, F.size("keys")).alias("keys"))
+
+
 POOLED = "key long, a long, b long"
 
 
@@ -289,8 +356,8 @@ def similar_groups(df: DataFrame, row_id: str, text: str, words: int = 5, per_ce
     spark = df.sparkSession
     work = Workspace(spark, "similar-groups")
     docs = df.select(F.col(row_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    sketches = work.table(docs.mapInArrow(_sketch(words, per_cent), "id long, size long, class long, keys array<long>"), "sketches")
-    pooled = sketches.where("class is not null").select("class", "keys").mapInArrow(_pool, POOLED)
+    sketches = work.table(docs.mapInArrow(_sketch(words, per_cent), "id long, size long, class long, keys array<long>, sides array<long>"), "sketches")
+    pooled = _remaining_keys(sketches.where("class is not null")).mapInArrow(_pool, POOLED)
     met = pooled.repartition("key").sortWithinPartitions("key", "a").mapInArrow(_meet, "a long, b long")
     groves = connected(met, work, "groves")
     classes = work.table(
