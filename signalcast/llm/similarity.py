@@ -12,7 +12,9 @@
    greatest possible overlap is too small are dropped, and the sets below the others are compared exactly.
 
 The first levels of large trees are searched with Spark joins, the lower ones inside tasks.  Links are only
-used to join groups; they are never listed.
+used to join groups; they are never listed.  A large group of near copies fills many nodes of one tree.  Each
+node is therefore compared with itself and the next one first; pairs of nodes that lie in one group by then
+are settled.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from signalcast.session import Workspace
 
 WORDS_64 = 16
 TREE_SHINGLES = 300_000
+SET_COST = 200  # a set costs a task about as much as so many shingles more
 LEAF = 8
 LEAST_SPARE = 2
 SPARE_PER_CENT = 15  # segments that a set may leave out, of the number that may differ
@@ -295,6 +298,7 @@ def _search(left: _Tree, right: _Tree, per_cent: int, groups: Groups, shift: int
 def _link_trees(per_cent: int):
     def run(rows: pa.Table) -> pa.Table:
         held: dict[tuple, dict[int, list]] = {}
+        known = dict(zip(rows.column("id").to_pylist(), rows.column("top").to_pylist(), strict=True))
         for row in rows.select(["tree", "a", "b", "node", "id", "shingles"]).to_pylist():
             held.setdefault((row["tree"], row["a"], row["b"]), {}).setdefault(row["node"], []).append(
                 (row["id"], np.frombuffer(row["shingles"], np.uint64))
@@ -307,6 +311,9 @@ def _link_trees(per_cent: int):
             trees = [_Tree([s for _, s in side], words) for side in sides]
             own = [i for side in sides for i, _ in side]
             groups = Groups(len(own))
+            first: dict[int, int] = {}
+            for i, row_id in enumerate(own):
+                groups.join(first.setdefault(known[row_id], i), i)
             for i, tree in enumerate(trees if len(trees) == 1 else trees[:1]):
                 _search(tree, trees[-1], per_cent, groups, 0 if len(trees) == 1 else len(sides[i]))
             tops = [groups.top(i) for i in range(len(own))]
@@ -364,7 +371,7 @@ def similar_groups(df: DataFrame, row_id: str, text: str, words: int = 5, per_ce
         sketches.where("class is not null").groupBy("class").agg(F.min("id").alias("id"), F.max("size").alias("size")), "classes"
     )
     # Nodes of a grove's tree that fit into a task: neighbours in size, with a bounded number of shingles.
-    so_far = F.sum("size").over(Window.partitionBy("tree").orderBy("size", "id").rowsBetween(Window.unboundedPreceding, 0))
+    so_far = F.sum(F.col("size") + SET_COST).over(Window.partitionBy("tree").orderBy("size", "id").rowsBetween(Window.unboundedPreceding, 0))
     members = classes.join(groves.select(F.col("node").alias("class"), F.col("component").alias("tree")), "class")
     members = members.withColumn("node", F.floor(so_far / TREE_SHINGLES)).select("id", "class", "tree", "node")
     members = work.table(members, "members")
@@ -390,14 +397,31 @@ def similar_groups(df: DataFrame, row_id: str, text: str, words: int = 5, per_ce
     pairs = near_pairs(leaves, combine, may_overlap, work)
     # Trees of one node share tasks; a pair of nodes of a larger tree has one of its own.
     large = leaves.where("node > 0").select("tree").distinct().withColumn("large", F.lit(True))
-    shares = int((sets.agg(F.sum("size")).first()[0] or 0) // TREE_SHINGLES) + 1
-    pairs = pairs.join(large, "tree", "left").withColumn(
-        "task", F.when(F.col("large"), F.xxhash64("tree", "a", "b")).otherwise(F.pmod(F.xxhash64("tree"), F.lit(shares)))
-    )
-    sides = pairs.select("task", "tree", "a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("node"))
-    routed = sides.join(sets.select("tree", "node", "id", "shingles"), ["tree", "node"])
-    links = routed.groupBy("task").applyInArrow(_link_trees(per_cent), "a long, b long")
-    groups = connected(links, work, "groups")
+    shares = int((sets.agg(F.sum(F.col("size") + SET_COST)).first()[0] or 0) // TREE_SHINGLES) + 1
+
+    def links(pairs: DataFrame, grouped: DataFrame) -> DataFrame:
+        placed = pairs.join(large, "tree", "left").withColumn(
+            "task", F.when(F.col("large"), F.xxhash64("tree", "a", "b")).otherwise(F.pmod(F.xxhash64("tree"), F.lit(shares)))
+        )
+        sides = placed.select("task", "tree", "a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("node"))
+        routed = sides.join(grouped.select("tree", "node", "id", "shingles", "top"), ["tree", "node"])
+        return routed.groupBy("task").applyInArrow(_link_trees(per_cent), "a long, b long")
+
+    groups = connected(links(pairs.where("b <= a + 1"), sets.withColumn("top", F.col("id"))), work, "groups")
+    far = pairs.where("b > a + 1")
+    if not far.isEmpty():
+        groups = work.table(groups, "near-groups")
+        top = F.coalesce("component", "id").alias("top")
+        tops = work.table(members.join(groups.withColumnRenamed("node", "id"), "id", "left").select("tree", "node", "id", top), "tops")
+        whole = tops.groupBy("tree", "node").agg(F.min("top").alias("top"), F.max("top").alias("last")).where("top = last")
+        settled = far.join(whole.select("tree", F.col("node").alias("a"), "top"), ["tree", "a"]).join(
+            whole.select("tree", F.col("node").alias("b"), "top"), ["tree", "b", "top"]
+        )
+        open_pairs = work.table(far.join(settled.select("tree", "a", "b"), ["tree", "a", "b"], "left_anti"), "open-pairs")
+        if not open_pairs.isEmpty():
+            more = links(open_pairs, sets.join(tops, ["tree", "node", "id"]))
+            known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            groups = connected(known.unionByName(more), work, "all-groups")
     named = classes.join(groups, classes.id == groups.node, "left").select(
         "class", F.coalesce("component", "id").alias("component_id")
     )
