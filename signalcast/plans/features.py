@@ -187,12 +187,12 @@ def join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series, signal times, price times and common times, explaining rows lost in the join.
 
     A union and two aggregations instead of a full outer join: the first aggregation is keyed by
-    (series_id, ts), so a hot series spreads over all partitions.
+    (series_id, ts), so a hot series spreads over all partitions.  It also removes repeated deliveries.
     """
-    sig = inputs.clean_signal(spark, tables_dir).select(
+    sig = inputs.signal_rows(spark, tables_dir).select(
         "series_id", "ts", F.lit(1).alias("s"), F.lit(0).alias("p")
     )
-    prc = inputs.clean_prices(spark, tables_dir).select(
+    prc = inputs.raw_prices(spark, tables_dir).select(
         "series_id", "ts", F.lit(0).alias("s"), F.lit(1).alias("p")
     )
     per_time = sig.unionByName(prc).groupBy("series_id", "ts").agg(
