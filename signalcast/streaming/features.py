@@ -61,6 +61,8 @@ def start_incremental_features(
     """Starts the stream that keeps ``table_path`` equal to the features of all rows seen."""
 
     def process(batch: DataFrame, epoch_id: int) -> None:
+        if batch.isEmpty():  # an empty file changes nothing
+            return
         staged = batch.withColumn(BUCKET, bucket_of("series_id", n_buckets))
         batch_path = f"{raw_path}/batch={epoch_id}"
         staged.write.mode("overwrite").partitionBy(BUCKET).parquet(batch_path)
