@@ -75,6 +75,14 @@ def near_pairs(leaves: DataFrame, combine: dict, keep, work: Workspace, fanout:
     return pairs
 
 
-def numbered(blocks: DataFrame, *order: str) -> DataFrame:
-    """Adds ``node``: 0, 1, ... in each ``tree``.  For tables with a row per block, not per item."""
-    return blocks.withColumn("node", F.row_number().over(Window.partitionBy("tree").orderBy(*order)) - 1)
+def numbered(blocks: DataFrame) -> DataFrame:
+    """Adds ``node``: 0, 1, ... in each ``tree``, in order of ``part`` and ``seq``.
+
+    ``seq`` must be gapless within each ``tree`` and ``part``.  Only the number of blocks of each part is
+    gathered and sorted; the blocks stay where they are, whatever they hold.
+    """
+    counts = blocks.groupBy("tree", "part").agg(F.count("*").alias("n"), F.min("seq").alias("first"))
+    before = F.sum("n").over(Window.partitionBy("tree").orderBy("part")) - F.col("n")
+    starts = counts.select("tree", "part", (before - F.col("first")).alias("__start"))
+    placed = blocks.join(F.broadcast(starts), ["tree", "part"])
+    return placed.withColumn("node", (F.col("__start") + F.col("seq")).cast("int")).drop("__start")

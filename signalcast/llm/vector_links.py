@@ -128,7 +128,7 @@ def link_vectors(df: DataFrame, row_id: str, vector: str, cosine: float = 0.95)
 
     parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     blocks = work.table(in_blocks(placed(df, row_id, vector, place), parts), "blocks")
-    blocks = numbered(blocks, "part", "seq")
+    blocks = numbered(blocks)
     bounds = work.table(blocks.select("tree", "node", "low", "high"), "bounds")
 
     def extreme(name: str, pick) -> Column:

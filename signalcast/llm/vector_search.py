@@ -164,7 +164,7 @@ def nearest(
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        return numbered(work.table(in_blocks(placed(rows, row_id, vector, place), parts), name), "part", "seq")
+        return numbered(work.table(in_blocks(placed(rows, row_id, vector, place), parts), name))
 
     blocks = packed(df, "blocks").withColumnRenamed("node", "d")
     packs = packed(df.where(is_query), "packs").withColumnRenamed("node", "q")

@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from signalcast.llm.graph import numbered
 from signalcast.llm.vector_links import link_vectors
 from signalcast.llm.vector_search import chi_square_bound, nearest
 
@@ -56,5 +57,15 @@ def test_search_finds_the_best(spark):
     assert nearest(few.limit(0), "vec_id", "embedding", F.lit(True), k=10).count() == 0
 
 
+def test_blocks_are_numbered_where_they_are(spark, tmp_path):
+    rows = [(16, 0, 0), (16, 0, 1), (16, 2, 0), (64, 2, 1), (64, 2, 2), (64, 5, 0)]
+    blocks = spark.createDataFrame([(*r, bytes(9)) for r in rows], "tree int, part int, seq int, vectors binary")
+    blocks.write.parquet(f"{tmp_path}/blocks")
+    made = numbered(spark.read.parquet(f"{tmp_path}/blocks"))
+    assert [r["node"] for r in made.orderBy("tree", "part", "seq").collect()] == [0, 1, 2, 0, 1, 2]
+    plan = made._jdf.queryExecution().executedPlan().toString()
+    assert "vectors" in plan and "vectors" not in plan[plan.index("Window [") :]  # sorted without what they hold
+
+
 def test_chi_square_bound():
     assert abs(chi_square_bound(0.95, 2) - 5.991) < 0.001 and abs(chi_square_bound(0.98, 8) - 18.168) < 0.001
