@@ -27,7 +27,13 @@ DATE = r"(?<![\d.,/-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\d/-]|[.,
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
 TAX_ID = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
-CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)"
+# All groups of digits in a row, as other numbers can stand beside a card's; ``card_parts`` finds the cards in them.
+GROUP = r"\d++(?!\w|\.\d|-(?!\d))"
+CARD = rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}}){GROUP}(?:[ -](?!{DATE}|{PHONE}|{TAX_ID}){GROUP})*+"
+#: The groupings printed on cards, then any other one, longest first.
+PRINTED = [r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}", r"\d{4}[ -]\d{6}[ -]\d{4,5}", r"\d{13,19}"]
+GROUPED = [rf"\d(?:[ -]?\d){{{n - 1}}}" for n in range(19, 12, -1)]
+ISSUER = "^(?:1|2[2-7]|[3-6]|8[12]|9792)"  # first digits that card issuers have
 ANY = "|".join([MAIL, DATE, ADDRESS, PHONE, TAX_ID, CARD])
 
 ROUNDS = 8
@@ -104,6 +110,44 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(digits, check.cast("string"))
 
 
+def card_parts(run: Column) -> Column:
+    """Cuts groups of digits into an array in which every valid card number is one element.
+
+    Printed groupings go first.  Only if none of them holds a valid number, others are tried.  A part of
+    the run must also start like a card, since among many parts some pass the check digit by chance.
+    """
+
+    def valid(card: Column) -> Column:
+        known = (card == run) | card.rlike(ISSUER)
+        return (card != "") & known & (_luhn_sum(F.regexp_replace(card, "[^0-9]", "")) % 10 == 0)
+
+    def state(parts: Column, skip: Column, cards: Column) -> Column:
+        return F.struct(parts.alias("parts"), skip.cast("int").alias("skip"), cards.cast("int").alias("cards"))
+
+    def cut(groups: Column, forms: list[str]) -> Column:
+        def step(done: Column, i: Column) -> Column:
+            group = F.get(groups, i)
+            gap = F.regexp_extract(group, "^[ -]?", 0)
+            rest = F.substr(F.array_join(F.slice(groups, i + 1, 19), ""), F.length(gap) + 1)
+            found = F.filter(F.array(*(F.regexp_extract(rest, rf"^{f}(?!\d)", 0) for f in forms)), valid)
+
+            def add(card: Column) -> Column:
+                after = F.length(gap) + F.length(card) - F.length(group)
+                with_card = state(F.concat(done["parts"], F.array(gap, card)), after, done["cards"] + 1)
+                return F.when(card.isNull(), state(F.concat(done["parts"], F.array(group)), F.lit(0), done["cards"])).otherwise(with_card)
+
+            inside = state(done["parts"], done["skip"] - F.length(group), done["cards"])
+            return F.when(done["skip"] > 0, inside).otherwise(bound(F.get(found, F.lit(0)), add))
+
+        start = state(F.array().cast("array<string>"), F.lit(0), F.lit(0))
+        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, step)
+
+    def parts(groups: Column) -> Column:
+        return bound(cut(groups, PRINTED), lambda c: F.when(c["cards"] > 0, c["parts"]).otherwise(cut(groups, GROUPED)["parts"]))
+
+    return bound(F.split(run, "(?=[ -])"), parts)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value, or the value itself if it passes no check."""
     digits, none = F.regexp_replace(value, "[^0-9]", ""), F.lit(0)
@@ -138,7 +182,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike(f"^(?:{ADDRESS})$"), address)
         .when(value.rlike(f"^(?:{PHONE})$"), phone)
         .when(value.rlike(f"^(?:{TAX_ID})$"), tax_id)
-        .when(_luhn_sum(digits) % 10 == 0, card)
+        .when((n >= 13) & (n <= 19) & (_luhn_sum(digits) % 10 == 0), card)
     )
     return F.coalesce(new, value)
 
@@ -155,14 +199,16 @@ def pseudonymise(df: DataFrame, text: str, key: str) -> DataFrame:
     """
     whole = F.col(text)
     values = F.when(whole.rlike("[0-9@]"), F.regexp_extract_all(whole, F.lit(ANY), F.lit(0)))
-    marked = df.withColumn("__values", values)
-    marked = marked.withColumn(
-        "__new", F.when(F.size("__values") > 0, F.transform("__values", lambda v: pseudonym(v, key)))
-    )
-    changed = F.size(F.filter(F.zip_with("__values", "__new", lambda a, b: a != b), lambda x: x))
+    run = r"^\d(?:[ -]?\d){12}"
+    parts = F.transform(values, lambda v: F.when(v.rlike(run), card_parts(v)).otherwise(F.array(v)))
+    marked = df.withColumn("__values", parts)
+    new = F.transform("__values", lambda part: F.transform(part, lambda v: pseudonym(v, key)))
+    marked = marked.withColumn("__new", F.when(F.size("__values") > 0, new))
+    pairs = F.zip_with(F.flatten("__values"), F.flatten("__new"), lambda a, b: a != b)
+    joined = F.transform("__new", lambda part: F.array_join(part, ""))
     return marked.withColumns(
         {
-            text: F.when(F.col("__new").isNotNull(), replaced(whole, ANY, F.col("__new"))).otherwise(whole),
-            "n_pseudonyms": F.when(F.col("__new").isNotNull(), changed).otherwise(0),
+            text: F.when(F.col("__new").isNotNull(), replaced(whole, ANY, joined)).otherwise(whole),
+            "n_pseudonyms": F.when(F.col("__new").isNotNull(), F.size(F.filter(pairs, lambda x: x))).otherwise(0),
         }
     ).drop("__values", "__new")
