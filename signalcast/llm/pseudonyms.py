@@ -8,11 +8,13 @@ dates by their ranges.
 | kind | what is permuted | what stays |
 | --- | --- | --- |
 | card | all digits but the last, which is computed anew | separators, validity |
-| phone | the last ten digits | country code, separators |
+| phone | all digits after the country code | country code, separators |
 | tax id | all nine digits | separators |
 | address | the four bytes as one number | |
 | date | days of the 400 years from 1800 | notation |
-| mail | the first 20 letters and digits before the at sign | other characters, domain |
+| mail | all letters and digits before the at sign | other characters, domain |
+
+Dates with slashes are read as month/day/year, and as day/month/year where only that gives a date.
 """
 
 from __future__ import annotations
@@ -25,13 +27,22 @@ from signalcast.llm.matches import bound, replaced
 MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 DATE = r"(?<![\d.,/-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\d/-]|[.,]\d)"
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
+#: Groupings printed on cards.
+PRINTED = [r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}", r"\d{4}[ -]\d{6}[ -]\d{4,5}", r"\d{13,19}"]
+# What can follow an international number after a blank without being a part of it.
+OTHER = rf"{DATE}|\d{{4}}[ -]\d{{4}}[ -]\d{{4}}[ -]\d{{4}}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}(?!\d)"
+# Separated 3-3-4 numbers, international ones of 8 to 15 digits, and ten digits on end (but not seconds since 1970).
+PHONE = (
+    r"(?:(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
+    rf"|(?<![\w+])\+[1-9](?:(?:[ .-](?!{OTHER})|[ .-]?\(|\)[ .-]?)?\d){{7,14}}(?!\w|-\d)"
+    r"|(?<![\w.,+/-])(?:1?[2-9]\d{9}|0[1-9]\d{8})(?![\w/-]|[.,]\d))"
+)
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 TAX_ID = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 # All groups of digits in a row, as other numbers can stand beside a card's; ``card_parts`` finds the cards in them.
 GROUP = r"\d++(?!\w|\.\d|-(?!\d))"
 CARD = rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}}){GROUP}(?:[ -](?!{DATE}|{PHONE}|{TAX_ID}){GROUP})*+"
-#: The groupings printed on cards, then any other one, longest first.
-PRINTED = [r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}", r"\d{4}[ -]\d{6}[ -]\d{4,5}", r"\d{13,19}"]
+#: Any other grouping, longest first.
 GROUPED = [rf"\d(?:[ -]?\d){{{n - 1}}}" for n in range(19, 12, -1)]
 ISSUER = "^(?:1|2[2-7]|[3-6]|8[12]|9792)"  # first digits that card issuers have
 ANY = "|".join([MAIL, DATE, ADDRESS, PHONE, TAX_ID, CARD])
@@ -39,6 +50,7 @@ ANY = "|".join([MAIL, DATE, ADDRESS, PHONE, TAX_ID, CARD])
 ROUNDS = 8
 DAYS, DAY_PARTS = 146_097, (189, 773)  # 400 Gregorian years, and two factors of that number
 FIRST_DAY = "1800-01-01"
+DAY_FIRST, MOST_TURNS = "dd/MM/yyyy", 60
 
 
 def permuted(x: Column, y: Column, sizes: tuple[Column, Column], key: str, kind: str) -> Column:
@@ -152,8 +164,8 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value, or the value itself if it passes no check."""
     digits, none = F.regexp_replace(value, "[^0-9]", ""), F.lit(0)
     n = F.length(digits)
-    # Phone numbers keep their country code.
-    phone = _refilled(value, _mixed_text(F.right(digits, F.lit(10)), 10, key, "phone"), "0-9", n - 10)
+    country = F.when(value.startswith("+"), F.length(F.regexp_extract(digits, COUNTRY, 0))).otherwise(n - 10)
+    phone = bound(country, lambda c: _refilled(value, _mixed_text(F.substr(digits, c + 1), 10, key, "phone"), "0-9", c))
     tax_id = _refilled(value, _mixed_text(digits, 10, key, "tax id"), "0-9", none)
     body = _mixed_text(F.substr(digits, F.lit(1), n - 1), 10, key, "card")
     card = _refilled(value, bound(body, _with_check_digit), "0-9", none)
@@ -163,17 +175,37 @@ def pseudonym(value: Column, key: str) -> Column:
     moved = permuted(pair[0], pair[1], (F.lit(65536), F.lit(65536)), key, "address")
     address = F.when(F.forall(octets, lambda o: o < 256), bound(moved, _dotted))
 
-    def date(notation: str) -> Column:
-        day = F.datediff(F.try_to_timestamp(value, F.lit(notation)).cast("date"), F.lit(FIRST_DAY).cast("date"))
+    def on(day: Column) -> Column:
+        return F.date_add(F.lit(FIRST_DAY).cast("date"), day.cast("int"))
+
+    def other_day(day: Column) -> Column:
         a, b = DAY_PARTS
         moved = permuted(F.floor(day / b), day % b, (F.lit(a), F.lit(b)), key, "date")
-        days = bound(moved, lambda m: (m["x"] * b + m["y"]).cast("int"))
-        made = F.date_add(F.lit(FIRST_DAY).cast("date"), days)
-        return F.when((day >= 0) & (day < DAYS), F.date_format(made, notation))
+        return bound(moved, lambda m: (m["x"] * b + m["y"]).cast("int"))
+
+    def date(notation: str) -> Column:
+        day = F.datediff(F.try_to_timestamp(value, F.lit(notation)).cast("date"), F.lit(FIRST_DAY).cast("date"))
+        made = other_day(day)
+        if notation == DAY_FIRST:
+            # Moves on to a day after the 12th, so that the result cannot be read, or arise, as month/day/year.
+            turns = F.array(*(F.lit(i) for i in range(MOST_TURNS)))
+            made = F.aggregate(turns, made, lambda d, _: F.when(F.dayofmonth(on(d)) > 12, d).otherwise(other_day(d)))
+        return F.when((day >= 0) & (day < DAYS), F.date_format(on(made), notation))
 
     dates = F.coalesce(*(F.when(value.rlike(f), date(n)) for f, n in DATES))
     name = F.lower(F.regexp_replace(F.substring_index(value, "@", 1), "[^A-Za-z0-9]", ""))
-    local = _refilled(F.substring_index(value, "@", 1), _mixed_text(F.left(name, F.lit(20)), 36, key, "mail"), "A-Za-z0-9", none)
+
+    def mixed_name(name: Column) -> Column:
+        """Pieces of near-equal length, none longer than can be permuted at once."""
+        pieces = F.greatest(F.ceil(F.length(name) / 20), F.lit(1))
+        width = F.ceil(F.length(name) / pieces).cast("int")
+        every = F.transform(
+            F.sequence(F.lit(0), pieces.cast("int") - 1),
+            lambda i: bound(F.substr(name, i * width + 1, width), lambda piece: _mixed_text(piece, 36, key, "mail")),
+        )
+        return F.array_join(every, "")
+
+    local = _refilled(F.substring_index(value, "@", 1), bound(name, mixed_name), "A-Za-z0-9", none)
     mail = F.concat(local, F.lit("@"), F.substring_index(value, "@", -1))
 
     new = (
@@ -187,7 +219,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return F.coalesce(new, value)
 
 
-DATES = [(r"^\d{4}-", "yyyy-MM-dd"), (r"^\d{2}\.", "dd.MM.yyyy"), (r"^\d{2}/", "MM/dd/yyyy")]
+DATES = [(r"^\d{4}-", "yyyy-MM-dd"), (r"^\d{2}\.", "dd.MM.yyyy"), (r"^\d{2}/", "MM/dd/yyyy"), (r"^\d{2}/", DAY_FIRST)]
 
 
 def pseudonymise(df: DataFrame, text: str, key: str) -> DataFrame:
