@@ -1,6 +1,7 @@
 """Credentials left in texts, told from look-alikes by a random forest.
 
-Long words with digits are candidates.  Each is described by its length, how often its characters change
+Long words with digits, documented forms of issued credentials, values assigned to a credential's name and
+passwords in URLs are candidates.  Issued forms, URL passwords and values of passwords count as found.  Each other one is described by its length, how often its characters change
 class, how much of it common words of the corpus cover, the path it was found under and the words next to it.
 The forest learns these signs from labelled findings, then runs as a column expression, so that a scan is
 one pass without a shuffle.
@@ -17,7 +18,22 @@ from pyspark.sql import functions as F
 from signalcast.llm.matches import bound, found_in, replaced
 from signalcast.llm.trees import Node, fit_forest, forest_column
 
-CANDIDATE = r"(?<![\p{L}\d+/_-])(?=[A-Za-z+/_-]*+\d)[A-Za-z\d+/_-]{12,}+={0,2}"
+WORD = r"(?<![\p{L}\d+/_-])(?=[A-Za-z+/_-]*+\d)[A-Za-z\d+/_-]{12,}+={0,2}"
+KEY_ID = r"(?<![\p{L}\d+/_-])(?:AKIA|ASIA)[A-Z2-7]{16}(?![\w+/-])"
+TOKEN = r"(?<![\p{L}\d+/_-])(?:gh[pousr]_\w{36,}+|glpat-[\w-]{20,}+|xox[abprs]-[\w-]{10,}+|sk_live_\w{16,}+|AIza[\w-]{35}(?![\w-])|eyJ[\w-]{10,}+)"
+URL_PASSWORD = r"(?<=:)(?<=://[^\s:/@]{0,64}:)[^\s/@\"'<>]++(?=@)"
+NAME = r"(?i:key|token|secret|passw(?:or)?d|passphrase|pwd|credentials?|auth|bearer)[\w-]{0,20}[\"']?\s{0,3}[:=]\s{0,3}"
+END = r"(?![)\]}.]*+(?:[\s\"',;<>]|$))"  # brackets and stops after a value do not belong to it
+ASSIGNED = (
+    rf"(?<=\")(?<=[:=]\s{{0,3}}\")(?<={NAME}\")(?:[^\"\\\r\n]|\\.)++(?=\")"
+    rf"|(?<=')(?<=[:=]\s{{0,3}}')(?<={NAME}')(?:[^'\\\r\n]|\\.)++(?=')"
+    rf"|(?<=[:=\s])(?<=[:=]\s{{0,3}})(?<={NAME})(?!(?i:bearer|basic|token)\s)(?:{END}(?:[^\s\"'<>,;&]|&(?!\w+=)))++"
+)
+CANDIDATE = "|".join([URL_PASSWORD, ASSIGNED, KEY_ID, TOKEN, WORD])
+PASSWORD_BEFORE = r"(?i)(?:passw(?:or)?d|passphrase|pwd|secret)[\w-]*[\"']?\s*[:=]\s*[\"']?$"
+#: Values that are code, templates or plain words.
+CODE = r"(?i)^(?:[$%<{*].*|.*[(\[{].*|none|null|true|false|str(?:ing)?|\.{2,}.*)$"
+WORDS = r"^[A-Za-z]+(?:[ _.-]+[A-Za-z]+)*$"
 NAMED_BEFORE = r"(?i)(?:key|token|secret|passw(?:or)?d|pwd|credentials?|auth|bearer)[\w-]*[\"']?\s*(?:[:=]|\s)\s*[\"']?$"
 #: Forms that issuers of credentials document: cloud access keys, code hosts, chat and payment services, signed tokens.
 ISSUED = r"^(?:(?:AKIA|ASIA)[A-Z2-7]{16}|gh[pousr]_\w{36,}|glpat-[\w-]{20,}|xox[abprs]-[\w-]{10,}|sk_live_\w{16,}|AIza[\w-]{35}|eyJ[\w-]{10,})$"
@@ -30,6 +46,15 @@ SIGNS = [
 ]
 
 
+def is_certain(found: Column) -> Column:
+    """Whether a candidate (value, before, after) needs no judgement: issued forms, passwords in URLs or assigned ones."""
+    value, before = found["value"], found["before"]
+    quoted = before.rlike("[\"']$")
+    password = before.rlike(PASSWORD_BEFORE) & (quoted | value.rlike("[0-9]") & ~value.rlike(CODE)) & ~value.rlike(r"^[$%<{*]|\s")
+    in_url = before.rlike(r"://[^\s:/@]*:$") & found["after"].startswith("@") & ~value.rlike("^[$%<{*]")
+    return (value.rlike(ISSUED) | password | in_url) & ~F.concat(before, value).rlike(PLACEHOLDER)
+
+
 def common_words(df: DataFrame, text: str, most: int = 200) -> list[str]:
     """The ``most`` most frequent words of 3 to 8 plain letters in all texts, ties in order of spelling."""
     words = F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"(?<!\p{L})[a-z]{3,8}(?!\p{L})"), F.lit(0)))
@@ -58,7 +83,7 @@ def signs(found: Column, path: Column, dictionary: list[str]) -> dict[str, Colum
         "vowel_changes": runs("(?i)[aeiou]+|[^aeiou]+"),
         "dictionary": 1 - left(f"(?i)(?:{known})"),
         "test_path": F.coalesce(path.rlike(TEST_PATH), F.lit(False)).cast("double"),
-        "named_before": found["before"].rlike(NAMED_BEFORE).cast("double"),
+        "named_before": (found["before"].rlike(NAMED_BEFORE) & ~value.rlike(WORDS) & ~value.rlike(CODE)).cast("double"),
         "placeholder_near": near.rlike(PLACEHOLDER).cast("double"),
         "quoted": found["before"].rlike("[\"']$").cast("double"),
     }
@@ -68,14 +93,15 @@ def certain_findings(df: DataFrame, text: str, path: str) -> DataFrame:
     """Findings (``found``, ``path``, ``label``) whose form leaves no doubt, and plain identifiers.
 
     1: documented forms of issued credentials, and values assigned to a credential's name.  0: numbers
-    alone, values beside a placeholder's name, and identifiers such as ``order_total_2024`` put
+    alone, plain words, code, values beside a placeholder's name, and identifiers such as ``order_total_2024`` put
     together from three neighbouring words of each text.
     """
     found = df.select(F.explode(found_in(F.col(text), CANDIDATE)).alias("found"), F.col(path).alias("path"))
     value, before = F.col("found.value"), F.col("found.before")
     label = (
-        F.when(F.concat(before, value).rlike(PLACEHOLDER) | value.rlike("^[0-9]+$"), 0)
-        .when(value.rlike(ISSUED) | before.rlike(NAMED_BEFORE), 1)
+        F.when(is_certain(F.col("found")), 1)
+        .when(F.concat(before, value).rlike(PLACEHOLDER) | value.rlike("^[0-9]+$") | value.rlike(WORDS) | value.rlike(CODE), 0)
+        .when(before.rlike(NAMED_BEFORE) & value.rlike(f"^(?:{WORD})$"), 1)
     )
     words = F.regexp_extract_all(F.substring(F.col(text), 1, 400), F.lit("[A-Za-z]{2,12}"), F.lit(0))
     number = F.pmod(F.xxhash64(text), F.lit(3000)).cast("string")
@@ -96,7 +122,8 @@ class SecretScanner:
 
     def chance(self, found: Column, path: Column) -> Column:
         described = F.struct(*(c.alias(n) for n, c in signs(found, path, self.dictionary).items()))
-        return bound(described, lambda d: forest_column(self.trees, [d[n] for n in SIGNS]))
+        judged = bound(described, lambda d: forest_column(self.trees, [d[n] for n in SIGNS]))
+        return F.when(is_certain(found), 1.0).otherwise(judged)
 
     def _judged(self, text: str, path: str) -> Column:
         return F.transform(
