@@ -61,7 +61,7 @@ def find_thresholds(rows: DataFrame, budgets: dict, tolerance: float = 1e-4, buc
         bucket = F.shiftright("__hash", HASH_BITS - bits)
         sums: dict = defaultdict(dict)
         near = rows.join(F.broadcast(at) if len(open_at) <= 1_000_000 else at, inside, "left_semi")
-        for s, prefix, size in near.groupBy("__source", bucket).agg(F.sum("__size")).toLocalIterator():
+        for s, prefix, size in near.groupBy("__source", bucket).agg(F.sum("__size")).collect():
             sums[s][prefix] = size
         for s, (inner, below) in list(open_at.items()):
             want, slack = budgets[s], tolerance * budgets[s]
@@ -84,7 +84,7 @@ def find_thresholds(rows: DataFrame, budgets: dict, tolerance: float = 1e-4, buc
 
 def source_sizes(df: DataFrame, source: str, size: str) -> dict:
     """Words per source, null included.  One number per source reaches the driver, like the weights."""
-    return {r[0]: r[1] for r in df.groupBy(source).agg(F.sum(size)).toLocalIterator()}
+    return {r[0]: r[1] for r in df.groupBy(source).agg(F.sum(size)).collect()}
 
 
 def mix_sources(
@@ -115,11 +115,11 @@ def mix_sources(
     work.clear()
     plan = spark.createDataFrame(
         [(s, sizes[s], float(goal[s]), passes[s], bounds[s]) for s in names],
-        "s string, source_size long, target double, passes long, bound long",
+        "__s string, source_size long, target double, __passes long, __bound long",
     )
-    repeats = F.col("passes") + (F.col("__hash") < F.col("bound")).cast("long")
+    repeats = F.col("__passes") + (F.col("__hash") < F.col("__bound")).cast("long")
     joined = sized.join(
-        F.broadcast(plan) if len(names) <= 1_000_000 else plan, F.col("__source").eqNullSafe(F.col("s"))
+        F.broadcast(plan) if len(names) <= 1_000_000 else plan, F.col("__source").eqNullSafe(F.col("__s"))
     )
     own = [c for c in df.columns if c not in added]
     return joined.select(

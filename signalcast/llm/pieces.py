@@ -21,9 +21,12 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalcast.llm.batches import bound_batches
+
 SPACE = "▁"
-MOST_WORDS = 600_000
-MOST_PAIRS = 2_000_000
+# What one Python worker remembers: about 100 MB.
+MOST_WORDS = 200_000
+MOST_PAIRS = 400_000
 SLICE_BYTES = 4_000_000
 
 
@@ -197,6 +200,7 @@ def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
 
 
 def _with(df: DataFrame, value: Column, name: str, kind: pa.DataType, sql: str, keep: list[str] | None, make) -> DataFrame:
+    bound_batches(df.sparkSession)
     own = df.drop(name) if keep is None else df.select(keep)
     given = df.select(*own.columns, value.alias("__value"))
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalcast.llm import chat, mixing, pieces, pseudonyms, quality, secret_scan, sharding
+from signalcast.llm import chat, mixing, ngram_scores, pieces, pseudonyms, quality, repeats, resampling, secret_scan, sharding
 from signalcast.llm.similarity import similar_groups
 from signalcast.llm.vector_links import link_vectors
 from signalcast.llm.vector_search import nearest
@@ -118,3 +118,29 @@ def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 embeddings with the largest inner product for every twentieth embedding."""
     return nearest(_read(spark, tables_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0, k=20)
+
+
+def repeat_digests(docs: DataFrame) -> DataFrame:
+    """The longest run of repeated words in every document, and digests of all runs and of the collapsed text."""
+    found = repeats.collapse_repeats(docs.select("doc_id", "text"), "text")
+    order = F.transform("runs", lambda r: F.struct(r["length"].alias("l"), (-r["start"]).alias("s"), (-r["period"]).alias("p")))
+    length, start, period = (F.array_max(order)[name] for name in "lsp")
+    line = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-start).alias("start"), length.alias("length"),
+        (-period).alias("period"), F.floor(length * 1000 / -period).alias("exponent_milli"),
+        F.sha2(F.concat_ws("", line), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def modelled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a word model of six sevenths of them; the others are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = ngram_scores.score_texts(_read(spark, tables_dir, "documents"), "doc_id", "text", ~held_out)
+    return scored.withColumn("held_out", held_out)
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twentieth of the documents drawn to resemble the benchmark texts, with every document's likeness."""
+    target = _read(spark, tables_dir, "benchmark")
+    return resampling.resample(_read(spark, tables_dir, "documents"), target, "doc_id", "text", per_cent=5)

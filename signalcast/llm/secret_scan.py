@@ -103,7 +103,9 @@ def certain_findings(df: DataFrame, text: str, path: str) -> DataFrame:
         .when(F.concat(before, value).rlike(PLACEHOLDER) | value.rlike("^[0-9]+$") | value.rlike(WORDS) | value.rlike(CODE), 0)
         .when(before.rlike(NAMED_BEFORE) & value.rlike(f"^(?:{WORD})$"), 1)
     )
-    words = F.regexp_extract_all(F.substring(F.col(text), 1, 400), F.lit("[A-Za-z]{2,12}"), F.lit(0))
+    # Each text gives one such identifier, from a place that its hash picks.
+    place = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - 400, F.lit(1))) + 1
+    words = F.regexp_extract_all(F.substr(F.col(text), place, F.lit(400)), F.lit("[A-Za-z]{2,12}"), F.lit(0))
     number = F.pmod(F.xxhash64(text), F.lit(3000)).cast("string")
     # Deliberately harmless look-alikes: separators, numbers and the words around them vary with the text.
     joiner = F.element_at(F.array(*map(F.lit, ("_", "-", "/", ""))), (F.pmod(F.crc32(text), F.lit(4)) + 1).cast("int"))

@@ -20,6 +20,7 @@ from signalcast.session import Workspace
 HALF = 60
 BITS = 2 * HALF
 RANGE_BITS = 12
+MOST_PARTS = 1 << 15  # about as many parts divide the ranges that hold many rows
 
 
 def _key_part(columns: list[Column]) -> Column:
@@ -60,7 +61,7 @@ def find_splitters(keys: DataFrame, n_shards: int, tolerance: float = 0.001, pro
                 rows = rows.where(column.isin(sorted(set(values))))
         bits += step
         counted: dict[int, dict[int, int]] = defaultdict(dict)
-        for p1, p2, size in rows.groupBy(*_prefix(bits)).agg(F.sum("__size")).toLocalIterator():
+        for p1, p2, size in rows.groupBy(*_prefix(bits)).agg(F.sum("__size")).collect():
             prefix = p1 if bits <= HALF else (p1 << (bits - HALF)) | p2
             counted[prefix >> step][prefix] = size
         if total is None:
@@ -136,11 +137,15 @@ def shard_by_bytes(
         )
         return rows.join(F.broadcast(at), inside)
 
-    filled = placed(keys, ranges).groupBy("shard", "__l1", "__l2").count()
-    order = Window.partitionBy("shard").orderBy("__l1", "__l2")
-    before = F.sum("count").over(order) - F.col("count")
-    starts = work.table(filled.select("shard", "__l1", "__l2", before.alias("__start")), "starts")
-    ranges = ranges.join(F.broadcast(starts), ["shard", "__l1", "__l2"])
-    in_range = Window.partitionBy("shard", "__l1", "__l2").orderBy("__k1", "__k2")
-    slot = F.col("__start") + F.row_number().over(in_range) - 1
-    return placed(keyed, ranges).withColumn("slot", slot).select(*own.columns, "shard", "slot")
+    # A range in which many rows share a text is numbered in parts, by further bits of the ids' hash.
+    at = ["shard", "__l1", "__l2"]
+    filled = work.table(placed(keys, ranges).groupBy(*at).count(), "filled")
+    most = max(1000, (filled.agg(F.sum("count")).first()[0] or 0) // MOST_PARTS)
+    ranges = ranges.join(F.broadcast(filled), at).withColumn("__parts", F.ceil(F.col("count") / most)).drop("count")
+    part = F.pmod("__k2", "__parts").alias("__part")
+    counts = placed(keys, ranges).groupBy(*at, part).count()
+    before = F.sum("count").over(Window.partitionBy("shard").orderBy("__l1", "__l2", "__part")) - F.col("count")
+    starts = work.table(counts.select(*at, "__part", before.alias("__start")), "starts")
+    rows = placed(keyed, ranges).withColumn("__part", part).join(F.broadcast(starts), [*at, "__part"])
+    slot = F.col("__start") + F.row_number().over(Window.partitionBy(*at, "__part").orderBy("__k1", "__k2")) - 1
+    return rows.withColumn("slot", slot).select(*own.columns, "shard", "slot")

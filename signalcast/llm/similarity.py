@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalcast.llm.batches import bound_batches
 from signalcast.llm.graph import Groups, connected, near_pairs
 from signalcast.llm.shingles import chunks, mix, shingle_sets
 from signalcast.session import Workspace
@@ -37,7 +38,7 @@ SET_COST = 200  # a set costs a task about as much as so many shingles more
 LEAF = 8
 LEAST_SPARE = 2
 SPARE_PER_CENT = 15  # segments that a set may leave out, of the number that may differ
-LESS = 0.75  # sizes of one band: from this share of its upper end
+LESS = 0.75  # sizes of one band: from this share of its upper end, or less for a lower similarity
 
 
 class Bands:
@@ -49,9 +50,10 @@ class Bands:
 
     def __init__(self, per_cent: int, largest: int):
         self.per_cent = per_cent
+        less = min(LESS, per_cent / 100)  # partners lie in the same band or the next
         ends = [2]
-        while ends[-1] <= largest:
-            ends.append(max(ends[-1] + 1, int(ends[-1] / LESS)))
+        while ends[-1] <= int(largest / less) + 2:
+            ends.append(max(ends[-1] + 1, int(ends[-1] / less)))
         self.ends = np.array(ends)
         self.most_apart = (100 - per_cent) * 2 * (self.ends - 1) // (100 + per_cent)
 
@@ -74,7 +76,7 @@ def segment_keys(sets: list[np.ndarray], per_cent: int) -> tuple[list[np.ndarray
     sizes = np.array([len(s) for s in sets])
     keys: list[list[np.ndarray]] = [[np.zeros(0, np.uint64)] for _ in sets]
     sides: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in sets]
-    bands = Bands(per_cent, int(max(sizes, default=0) / LESS) + 2)
+    bands = Bands(per_cent, int(max(sizes, default=0)))
     for later in (0, 1):
         band = np.where(sizes > 0, bands.of(np.maximum(sizes, 1), later), -1)
         apart = np.where(band >= 0, bands.most_apart[band], 0)
@@ -360,6 +362,7 @@ def similar_groups(df: DataFrame, row_id: str, text: str, words: int = 5, per_ce
     """
     if not 0 < per_cent <= 100:
         raise ValueError("per_cent must be above 0 and at most 100")
+    bound_batches(df.sparkSession)
     spark = df.sparkSession
     work = Workspace(spark, "similar-groups")
     docs = df.select(F.col(row_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))

@@ -147,7 +147,8 @@ def link_vectors(df: DataFrame, row_id: str, vector: str, cosine: float = 0.95)
     groups = connected(found.select(F.col("id").alias("a"), F.col("root").alias("b")), work, "groups")
     counts = found.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("n_links"))
     every = df.select(F.col(row_id).cast("long").alias(row_id))
-    known = every.join(counts.join(groups, "node"), F.col(row_id) == F.col("node"), "left")
+    linked = counts.join(groups, "node").withColumnRenamed("node", "__node")
+    known = every.join(linked, F.col(row_id) == F.col("__node"), "left")
     component = F.coalesce("component", F.col(row_id))
     return work.result(
         known.select(
