@@ -228,6 +228,7 @@ def json_object(text: str | Column, fields: Sequence[str], *, allow_nan: bool =
     """
     body = F.col(text) if isinstance(text, str) else text
     kind = "array<struct<" + ",".join(f"`{f}`:string" for f in fields) + ">>"
-    # Only inside a list does the parser look at what follows the object.
-    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), kind, {"allowNonNumericNumbers": str(allow_nan).lower()})
-    return F.when(F.size(items) == 1, items[0])
+    # Only inside a list, and before a further object, does the parser look at all that follows the body.
+    options = {"allowNonNumericNumbers": str(allow_nan).lower(), "allowSingleQuotes": "false"}
+    items = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), kind, options)
+    return F.when(F.size(items) == 2, items[0])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalcast.functions.scalar import round_half_even
+from signalcast.functions.scalar import round_half_even, signed_exp
 from signalcast.operators import model as mdl
 from signalcast.plans import features as feature_jobs
 from signalcast.plans import training
@@ -50,6 +50,22 @@ def score_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_requests(read_table(spark, tables_dir, "score_requests"), bundle)
 
 
+def score_raw_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid request's raw model output beside the forecast in price units, both rounded to four places.
+
+    Fails before it reads any request if no base model was trained on these tables.
+    """
+    bundle = mdl.load_bundle(spark, training.saved(spark, tables_dir, training.BASE).bundle_path)
+    requests = req.dedupe_requests(read_table(spark, tables_dir, "score_requests"))
+    checked = req.validate_requests(requests, fields=bundle.features).where("valid")
+    raw = mdl.predict(checked, bundle, "_raw", invert_target=False)
+    price = signed_exp("_raw") if bundle.target_transform else F.col("_raw")
+    return raw.select(
+        "request_id", round_half_even("_raw", 4).alias("raw_output"),
+        round_half_even(price, 4).alias("predicted_price_change"),
+    )
+
+
 def forecast_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each series' next price change from its latest five filled signal values."""
     bundle = base_bundle(spark, tables_dir)

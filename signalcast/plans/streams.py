@@ -62,7 +62,7 @@ def request_dedupe_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_path(spark, "request_dedupe")
     requests = table_stream(spark, tables_dir, "score_requests", files_per_trigger=1)
     jobs.start_request_dedupe(requests, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
-    return spark.read.schema(requests.schema).parquet(f"{root}/sink")
+    return spark.read.schema(requests.schema).parquet(f"{root}/sink").select("request_id", "series_id", "received_at", "payload")
 
 
 def incremental_build_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalcast.functions.scalar import json_object, nan_to_null
@@ -11,7 +11,10 @@ BASE_MODEL = "base"
 EXTENDED_MODEL = "extended"
 EXTENDED_FILE = "metrics_extended.json"
 
-METRICS_FIELDS = ("mse", "r2", "n_samples", "features", "target_transform", "model")
+METRICS_FIELDS = ("mse", "r2", "n_samples", "features", "target_transform")
+RECORD_SCHEMA = (
+    "run_id bigint, model string, mse double, r2 double, n_samples bigint, features array<string>, target_transform boolean"
+)
 METRICS_COLUMNS = [
     "run_id",
     "written_at",
@@ -30,8 +33,7 @@ def parse_run_metrics(df: DataFrame, keep: tuple[str, ...] = ("run_id", "written
     """Typed metrics per stored file; ``readable`` is false for a body that is not a complete object.
 
     ``df`` has ``file_name`` and ``payload`` plus the ``keep`` columns, which pass through first.
-    ``model`` is what the record says, or else 'extended' for the extended model's file name and
-    'base' otherwise.  A field of an unexpected type is NULL and leaves the others readable.
+    ``model`` is 'extended' for the extended model's file name and 'base' otherwise.  A field of an unexpected type is NULL and leaves the others readable.
     """
     out = df.withColumn("_j", json_object("payload", METRICS_FIELDS, allow_nan=True))
 
@@ -41,7 +43,7 @@ def parse_run_metrics(df: DataFrame, keep: tuple[str, ...] = ("run_id", "written
     by_file = F.when(F.col("file_name") == F.lit(EXTENDED_FILE), F.lit(EXTENDED_MODEL)).otherwise(F.lit(BASE_MODEL))
     return out.select(
         *keep,
-        F.coalesce("_j.model", by_file).alias("model"),
+        by_file.alias("model"),
         F.col("_j").isNotNull().alias("readable"),
         number("mse").alias("mse"),
         F.sqrt(number("mse")).alias("rmse"),
@@ -53,5 +55,10 @@ def parse_run_metrics(df: DataFrame, keep: tuple[str, ...] = ("run_id", "written
 
 
 def write_metrics(df: DataFrame, path: str) -> None:
-    """Writes a metrics record as a JSON file (one object per line)."""
+    """Writes metrics records as JSON files, one object per line; each says which run and model it describes."""
     df.coalesce(1).write.mode("error").json(path)
+
+
+def read_metrics(spark: SparkSession, path: str) -> DataFrame:
+    """Loads the records that :func:`write_metrics` wrote; a field that a record lacks is NULL."""
+    return spark.read.schema(RECORD_SCHEMA).json(path)

@@ -14,6 +14,8 @@ SCHEMAS = {
         "data_change_prev_day double, data_rolling_mean double, actual double, predicted double"
     ),
     "run_metrics": "run_id bigint, written_at timestamp_ntz, file_name string, payload string",
+    "sink_batches": "batch_id bigint, written_at timestamp_ntz",
+    "served_scores": "request_id bigint, batch_id bigint, predicted_price_change double",
     "events": (
         "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, "
         "props string"
