@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalcast.operators.linear import least_squares, quantile_lines
+from signalcast.operators.series_forests import fit_series_forests
 from signalcast.plans import experiments, training
 
 T0 = dt.datetime(2025, 1, 1)
@@ -74,3 +75,50 @@ def test_validation_on_the_small_tables(spark, small_tables):
     assert [r.fold for r in rows] == [1, 2, 3]
     assert all(a.n_train + a.n_test == b.n_train for a, b in zip(rows, rows[1:], strict=False))
     assert all(r.rmse**2 == pytest.approx(r.mse) for r in rows)
+
+
+def test_series_forests_learn_from_their_own_rows(spark):
+    draw = random.Random(5)
+
+    def rows(series, n, slope):
+        made = []
+        for i in range(n):
+            x = [draw.gauss(0, 1) for _ in range(3)]
+            made.append((series, i, T0 + dt.timedelta(days=i), "train" if i < int(n * 0.8) else "test", *x, slope * (x[0] > 0) + 0.01 * x[1]))
+        return made
+
+    schema = "series_id long, row_id long, ts timestamp_ntz, split string, " + ", ".join(f"{c} double" for c in experiments.BASE_COLUMNS) + ", price_change double"
+    first = rows(1, 300, 5.0)
+    params = training.with_params(training.BASE, num_trees=30, max_depth=6).params
+    alone = fit_series_forests(spark.createDataFrame(first, schema), experiments.BASE_COLUMNS, params).collect()
+    many = spark.createDataFrame(first + rows(-2, 200, -5.0) + rows(3, 2, 1.0), schema)
+    found = {r.series_id: r for r in fit_series_forests(many, experiments.BASE_COLUMNS, params).collect()}
+    assert found[1] == alone[0] and len(found[3].predictions) == 1
+    for series in (1, -2):
+        r = found[series]
+        tested = {p.row_id: p for p in r.predictions}
+        labels = {p.row_id: np.sign(p.actual) * np.log1p(abs(p.actual)) for p in r.predictions}
+        assert len(tested) == (60 if series == 1 else 40)
+        assert np.mean([(tested[i].raw - labels[i]) ** 2 for i in tested]) < 0.05
+        assert len(r.roots) == 30
+    # The saved nodes alone give the same prediction.
+    r, row = found[1], first[290]
+    x = [(v - m) / s for v, m, s in zip(row[4:7], r.means, r.scales, strict=True)]
+    total = 0.0
+    for at in r.roots:
+        while r.feature[at] >= 0:
+            at = r.child[at] + (x[r.feature[at]] > r.threshold[at])
+        total += r.value[at]
+    assert total / 30 == pytest.approx({p.row_id: p.raw for p in r.predictions}[290])
+
+
+def test_long_series_are_trained_by_mllib(spark, small_tables):
+    kind = training.with_params(training.BASE, num_trees=3, max_depth=3)
+    longest = training.split_features(spark, small_tables).groupBy("series_id").count().agg(F.max("count")).first()[0]
+    short = {r.series_id: r for r in experiments.train_per_series(spark, small_tables, kind).collect()}
+    mixed = {r.series_id: r for r in experiments.train_per_series(spark, small_tables, kind, most_rows=longest - 1).collect()}
+    assert short.keys() == mixed.keys() and len(short) > 1
+    for series, r in short.items():
+        assert r.rmse**2 == pytest.approx(r.mse) and r.no_change_mse == pytest.approx(mixed[series].no_change_mse)
+        assert (r.n_train, r.n_test) == (mixed[series].n_train, mixed[series].n_test)
+    assert 1 <= sum(short[s].mse != mixed[s].mse for s in short) < len(short)
