@@ -2,8 +2,8 @@
 
 All of them run as partial and final aggregates (a map-side combine, then a small shuffle of
 partial results), optionally grouped by key columns.  Exact quantiles and normal-probability
-points need each value's rank; ranks come from :func:`sequence_frame`, which splits large groups
-into blocks, so no group is ever gathered into one task or buffer.
+points need each value's rank; ranks come from :func:`with_rank`, which cuts the ordered rows into
+equal tasks, so neither a large group nor a frequent value is ever gathered into one task or buffer.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalcast.functions.scalar import finite_or_null, inverse_normal_cdf
-from signalcast.operators.sequence import DEFAULT_ROWS_PER_BLOCK, sequence_frame
+from signalcast.operators.ranks import with_rank
+from signalcast.session import Workspace
 
 
 
@@ -124,35 +125,23 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def ranked_values(
-    df: DataFrame,
-    keys: Sequence[str],
-    col: str,
-    *,
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-) -> tuple[DataFrame, list[str]]:
-    """Non-null values of ``col`` with their 0-based ascending rank ``_pos`` and group size."""
-    vals = df.select(*keys, F.col(col).alias("_v")).filter(F.col("_v").isNotNull())
-    vals, gkeys = _with_group_key(vals, keys)
-    framed = sequence_frame(
-        vals, gkeys, ["_v"], with_count=True, position_col="_pos", rows_per_block=rows_per_block
-    )
-    return framed, gkeys
+def ranked_values(df: DataFrame, keys: Sequence[str], col: str, work: Workspace) -> DataFrame:
+    """Non-null values of ``col`` with their 0-based ascending rank ``_pos`` and the group size ``n_rows``.
 
+    Rows with equal values are told apart by a hash of all their columns, so that they spread over tasks.
+    """
+    vals = df.select(*keys, F.col(col).alias("_v"), F.xxhash64(*df.columns).alias("_tie"))
+    return with_rank(vals.filter(F.col("_v").isNotNull()), ["_v", "_tie"], work, keys, name="_pos", count="n_rows")
 
-def describe(
-    df: DataFrame,
-    keys: Sequence[str],
-    col: str,
-    *,
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-) -> DataFrame:
+
+def describe(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     """count, mean, std (sample), min, q1, median, q3, max of ``col`` per group.
 
     Quartiles interpolate linearly between the order statistics at ``p * (count - 1)``, found by
     rank, so the result is exact without holding a group's values in one buffer.
     """
-    framed, gkeys = ranked_values(df, keys, col, rows_per_block=rows_per_block)
+    work = Workspace(df.sparkSession, "describe")
+    framed = ranked_values(df, keys, col, work)
     v, pos, n = F.col("_v"), F.col("_pos"), F.col("n_rows")
     quartile_aggs = []
     for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
@@ -162,7 +151,7 @@ def describe(
             F.max(F.when(pos == F.ceil(h), v)).alias(f"_{name}_hi"),
             F.max(h - F.floor(h)).alias(f"_{name}_t"),
         ]
-    agg = framed.groupBy(*gkeys).agg(
+    agg = _grouped(framed, keys).agg(
         F.count(F.lit(1)).alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
@@ -174,7 +163,7 @@ def describe(
     for name in ("q1", "median", "q3"):
         lo, hi, t = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_t")
         quartiles.append((lo + (hi - lo) * t).alias(name))
-    return agg.select(*keys, "count", "mean", "std", "min", *quartiles, "max")
+    return work.result(agg.filter(F.col("count") > 0).select(*keys, "count", "mean", "std", "min", *quartiles, "max"))
 
 
 def approx_quantiles(
@@ -304,18 +293,13 @@ def kernel_density(
     )
 
 
-def qq_points(
-    df: DataFrame,
-    keys: Sequence[str],
-    col: str,
-    *,
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-) -> DataFrame:
+def qq_points(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     """Sorted values against standard normal quantiles (Filliben plotting positions).
 
     ``m_n = 0.5^(1/n)``, ``m_1 = 1 - m_n`` and ``m_i = (i - 0.3175) / (n + 0.365)`` otherwise.
     """
-    framed, gkeys = ranked_values(df, keys, col, rows_per_block=rows_per_block)
+    work = Workspace(df.sparkSession, "qq_points")
+    framed = ranked_values(df, keys, col, work)
     i = F.col("_pos") + 1
     n = F.col("n_rows").cast("double")
     last = F.pow(F.lit(0.5), F.lit(1.0) / n)
@@ -324,12 +308,13 @@ def qq_points(
         .when(i == 1, F.lit(1.0) - last)
         .otherwise((i.cast("double") - F.lit(0.3175)) / (n + F.lit(0.365)))
     )
-    return framed.select(
+    points = framed.select(
         *keys,
         i.cast("long").alias("i"),
         inverse_normal_cdf(m).alias("theoretical"),
         F.col("_v").alias("ordered"),
     )
+    return work.result(points)
 
 
 def line_fit(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:

@@ -48,7 +48,7 @@ def target_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def target_summary_by_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of each series' price change."""
-    return stats.describe(_features(spark, tables_dir), ["series_id"], TARGET, rows_per_block=ROWS_PER_BLOCK)
+    return stats.describe(_features(spark, tables_dir), ["series_id"], TARGET)
 
 
 def approx_target_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

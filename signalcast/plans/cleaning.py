@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalcast.plans import inputs
 from signalcast.session import new_path
+from signalcast.sources.files import read_series_files
 from signalcast.sources.signal import quarantine_signal_rows as quarantine
 
 
@@ -31,6 +33,13 @@ def load_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs.clean_prices(spark, tables_dir)
 
 
+def import_series(spark: SparkSession, signal_path: str, prices_path: str) -> DataFrame:
+    """Dated signal (``Date``, ``Series``, ``Data``) and price (``Price``) files in one table, told apart by ``kind``."""
+    kinds = {"signal": read_series_files(spark, signal_path, "Data"), "price": read_series_files(spark, prices_path, "Price")}
+    signal, price = (rows.select(F.lit(kind).alias("kind"), "series_id", "ts", "value") for kind, rows in kinds.items())
+    return signal.unionByName(price)
+
+
 # Reference SQL (DuckDB) over the raw tables, compared with these jobs by the tests.
 LOAD_SIGNAL_SQL = inputs.with_ctes(inputs.CLEAN_SIGNAL_CTES) + "SELECT * FROM signal_rows"
 QUARANTINE_SIGNAL_ROWS_SQL = inputs.with_ctes(inputs.CLEAN_SIGNAL_CTES) + (

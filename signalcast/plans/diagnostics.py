@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from signalcast.operators import stats
 from signalcast.operators.features import FEATURE_COLUMNS
 from signalcast.operators.model import InfiniteFeatureError
-from signalcast.operators.sequence import sequence_frame
+from signalcast.operators.ranks import with_rank
 from signalcast.plans import analysis, inputs, training
 from signalcast.plans.features import ROWS_PER_BLOCK
 from signalcast.plans.records import load_run_metrics
+from signalcast.session import Workspace
 from signalcast.sources.predictions import TEST_PREDICTION_SCHEMA, read_predictions_csv
 from signalcast.sources.tables import read_table
 
@@ -84,7 +85,7 @@ def exploration_notebook(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select(F.col("e.k").alias("k"), F.col("e.v").alias("v"))
     scored = read_table(spark, tables_dir, "forecast_rows").dropDuplicates(["run_id", "series_id", "row_label"])
     scored = scored.filter(F.col("predicted").isNotNull()).withColumn("residual", F.col("actual") - F.col("predicted"))
-    summary = stats.describe(scored, ["run_id"], "residual", rows_per_block=ROWS_PER_BLOCK)
+    summary = stats.describe(scored, ["run_id"], "residual")
     summary_rows = summary.select(
         "run_id",
         F.explode(
@@ -119,8 +120,8 @@ def training_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After base training: actual and predicted values ordered by actual, importances, the
     residual scatter, the 50-bin residual histogram with its density, and the prediction file."""
     run = training.trained(spark, tables_dir, training.BASE)
-    preds = _run_predictions(spark, run).withColumn("_run", F.lit(0))
-    ranked = sequence_frame(preds, ["_run"], ["actual", "series_id", "row_id"], rows_per_block=ROWS_PER_BLOCK)
+    preds = _run_predictions(spark, run)
+    ranked = with_rank(preds, ["actual", "series_id", "row_id"], Workspace(spark, "training_diagnostics"))
     ordered = preds.select("actual", "predicted")
     importances = training.feature_importances(spark, tables_dir)
     hist = stats.histogram(preds, [], "residual", RESIDUAL_BINS)
@@ -163,6 +164,6 @@ def extended_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
         run = None
     if run is not None:
         preds = _run_predictions(spark, run)
-        qq = stats.qq_points(preds, [], "residual", rows_per_block=ROWS_PER_BLOCK)
+        qq = stats.qq_points(preds, [], "residual")
         parts.append(_rows(qq, "residual_qq", "ordered", "theoretical", "ordered"))
     return _union(parts)

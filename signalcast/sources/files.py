@@ -34,6 +34,28 @@ def read_series_csv(
     )
 
 
+def read_series_files(spark: SparkSession, path: str, value_col: str) -> DataFrame:
+    """Reads ``Date``, ``Series`` and ``value_col`` of CSV files, each by its own header line.
+
+    The files may hold their columns in any order, and any others.  Returns ``series_id``, ``ts`` and ``value``; empty text
+    and ``NA`` are NULL.  A file that lacks one of the columns raises a ValueError naming it, before any row is read.
+    """
+    needed = ["Date", "Series", value_col]
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"))
+    lines = lines.where("_metadata.file_block_start = 0")
+    headers = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    layouts = headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()  # one entry per file, as in Spark's own listing
+    rows = spark.createDataFrame([], "series_id bigint, ts timestamp_ntz, value double")
+    for header, files in layouts:
+        found = spark.read.option("header", "true").csv(files)
+        for column in needed:
+            if column not in found.columns:
+                raise ValueError(f"column {column} is missing in {files[0]}, whose header is {header!r}")
+        value = F.when(F.col(f"`{value_col}`") != "NA", F.col(f"`{value_col}`")).cast("double")
+        rows = rows.unionByName(found.select(F.col("Series").cast("long").alias("series_id"), F.col("Date").cast("timestamp_ntz").alias("ts"), value.alias("value")))
+    return rows
+
+
 def read_metrics_files(spark: SparkSession, *paths: str) -> DataFrame:
     """Reads stored metrics JSON files, indented or on one line, into typed records.
 

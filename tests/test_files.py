@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from signalcast.sources.files import read_metrics_files, read_series_csv
+from signalcast.sources.files import read_metrics_files, read_series_csv, read_series_files
 from signalcast.sources.metrics import parse_run_metrics, write_metrics
 from signalcast.sources.predictions import read_predictions_csv, write_predictions_csv
 
@@ -65,6 +65,16 @@ def test_series_columns_are_found_by_name(spark, tmp_path):
     assert [r["price"] for r in rows] == [1.5, 2.5]
 
 
+def test_series_files_keep_their_own_column_order(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Date,Data,Series\n2024-01-01 00:00:00.000001,0.1,7\n2024-01-02,NA,7\n")
+    (tmp_path / "b.csv").write_text('Series,"Note, long",Data,Date\n8,x,,2024-01-03\n8,y,1e-300,2024-01-04\n')
+    got = sorted((r.series_id, str(r.ts), r.value) for r in read_series_files(spark, os.fspath(tmp_path), "Data").collect())
+    assert [g[2] for g in got] == [0.1, None, None, 1e-300] and got[0][1] == "2024-01-01 00:00:00.000001"
+    (tmp_path / "c.csv").write_text("Date,data,Series\n2024-01-01,1,7\n")
+    with pytest.raises(ValueError, match="column Data is missing"):
+        read_series_files(spark, os.fspath(tmp_path), "Data")
+
+
 def test_prediction_columns_are_found_by_name(spark, tmp_path):
     path = tmp_path / "run.csv"
     path.write_text("series_id,row_id,actual,predicted\n7,1,2.0,3.5\n")
@@ -89,3 +99,8 @@ def test_metrics_bodies(spark, body, readable, n_samples):
     df = spark.createDataFrame([(1, "metrics.json", body)], "run_id long, file_name string, payload string")
     row = parse_run_metrics(df, keep=("run_id",)).first()
     assert (row["readable"], row["mse"], row["n_samples"]) == (readable, 4.0 if readable else None, n_samples)
+
+
+def test_file_name_decides_the_model(spark):
+    df = spark.createDataFrame([(1, "metrics.json", '{"mse": 1.0, "model": "RandomForest"}')], "run_id long, file_name string, payload string")
+    assert parse_run_metrics(df, keep=("run_id",)).first()["model"] == "base"

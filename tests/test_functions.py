@@ -113,7 +113,7 @@ def test_correlations_skip_non_finite_and_constants(spark):
 
 def test_describe_interpolates_quartiles(spark):
     df = _values(spark, [1, 2, 3, 10]).withColumn("g", F.lit(1))
-    r = stats.describe(df, ["g"], "v", rows_per_block=1).collect()[0]
+    r = stats.describe(df, ["g"], "v").collect()[0]
     assert (r["count"], r["mean"], r["min"], r["max"]) == (4, 4.0, 1.0, 10.0)
     assert r["std"] == pytest.approx(4.082483, abs=1e-6)
     assert (r["q1"], r["median"], r["q3"]) == pytest.approx((1.75, 2.5, 4.75))

@@ -24,6 +24,9 @@ GOOD = '{"data_lag1": 1.5, "data_change_prev_day": "2.25", "data_rolling_mean":
         (GOOD + GOOD, ["payload"]),
         (GOOD + "," + GOOD, ["payload"]),
         (f"[{GOOD}]", ["payload"]),
+        (GOOD + "]", ["payload"]),
+        (GOOD + "] xyz", ["payload"]),
+        (GOOD.replace('"data_lag1"', "'data_lag1'"), ["payload"]),
         ("5", ["payload"]),
         ("null", ["payload"]),
         ("{}", ["data_change_prev_day", "data_lag1", "data_rolling_mean"]),
