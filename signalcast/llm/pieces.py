@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from signalcast.llm.batches import bound_batches
 
 SPACE = "▁"
-# What one Python worker remembers: about 100 MB.
-MOST_WORDS = 200_000
-MOST_PAIRS = 400_000
+# What one Python worker remembers: about 200 MB.
+MOST_WORDS = 350_000
+MOST_PAIRS = 1_000_000
 SLICE_BYTES = 4_000_000
 
 
