@@ -36,7 +36,7 @@ def with_rank(
     part = F.shiftright("__at", _ROW_BITS).alias("__part")
     sizes = placed.groupBy(part).agg(F.count(F.lit(1)).alias("__n"))  # one row a task
     start = F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")
-    starts = work.table(sizes.select("__part", start.alias("__start")), f"starts-{name}")
+    starts = sizes.select("__part", start.alias("__start"))
     at = F.col("__start") + F.col("__at").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     rows = placed.withColumn("__part", part).join(F.broadcast(starts), "__part").withColumn(name, at)
     added = [name, *([count] if count else [])]
