@@ -7,6 +7,9 @@ A conversation's text is the texts of its turns, one after the other:
 Each turn is written, parsed again and compared with its source.  Where the text holds something
 that the parser takes for a marker, it is escaped with backslashes and written again, until the
 parser recovers the same role and text.  Most turns need no escapes at all.
+
+In texts, a backslash inside the mark breaks it up: ``<\\/turn>``, and ``#\\## `` where a line starts.  So a tokenizer that knows
+the marks meets them only where turns really start and end.
 """
 
 from __future__ import annotations
@@ -19,7 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-START, MIDDLE, END = "### ", ": ", "</turn>\n"
+START, MIDDLE, END = "### ", ": ", "</turn>"
+_MARK = re.compile(r"<(?=\\*/turn>)|^#(?=\\*## )", re.MULTILINE)  # the start of a mark, broken up or not
+_BROKEN = re.compile(r"(<)\\(?=\\*/turn>)|(^#)\\(?=\\*## )", re.MULTILINE)
+_TURN_INSIDE = re.compile("^" + START, re.MULTILINE)
 
 
 class FormatError(ValueError):
@@ -42,12 +48,33 @@ def _field(text: str, at: int, end: str) -> tuple[str, int] | None:
     return None
 
 
+def break_marks(text: str) -> str:
+    """``text`` with one more backslash in everything that is a mark or a broken one."""
+    return _MARK.sub(lambda m: m[0] + "\\", text)
+
+
+def mend_marks(text: str) -> str:
+    """The inverse of :func:`break_marks`."""
+    return _BROKEN.sub(lambda m: m[1] or m[2], text)
+
+
+def _body(text: str, at: int) -> tuple[str, int] | None:
+    """The text from ``at`` to the turn's end, and the position after it.  None if the turn does not end."""
+    end = text.find(END, at)
+    after = end + len(END)
+    if end < 0 or after == len(text):
+        return None
+    if text[after] != "\n" or _TURN_INSIDE.search(text[at:end]):
+        raise FormatError(f"a mark stands inside the turn that ends at character {end}")
+    return mend_marks(text[at:end]), after + 1
+
+
 def parse_turns(text: str) -> tuple[list[tuple[str, str]], str]:
     """The complete turns at the start of ``text`` as (role, text), and what is left after them."""
     turns, at = [], 0
     while text.startswith(START, at):
         role = _field(text, at + len(START), MIDDLE)
-        body = role and _field(text, role[1], END)
+        body = role and _body(text, role[1])
         if not body:
             break
         turns.append((role[0], body[0]))
@@ -75,9 +102,9 @@ def format_turn(role: str | None, text: str | None) -> tuple[str, int, int]:
     """The formatted turn, and where its text starts and ends in it.  Null is written as empty."""
     role, text = role or "", text or ""
     for name in _escapes(role, MIDDLE):
-        for body in _escapes(text, END):
+        for body in (text, break_marks(text)):
             start = len(START) + len(name) + len(MIDDLE)
-            written = f"{START}{name}{MIDDLE}{body}{END}"
+            written = f"{START}{name}{MIDDLE}{body}{END}\n"
             if _recovers(written, (role, text)):
                 return written, start, start + len(body)
     raise FormatError("a turn cannot be read back")  # not reachable: full escaping is reversible
@@ -132,7 +159,7 @@ class _Reader:
         for role, text in turns:
             self.turns.update(f"{role}\n{text}\n".encode())
         if start is not None:
-            learnt = _field(formatted[start:end] + END, 0, END)[0]
+            learnt = mend_marks(formatted[start:end])
             self.loss_chars += len(learnt)
             self.loss.update(learnt.encode())
 
