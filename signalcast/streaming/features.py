@@ -1,11 +1,10 @@
 """An incrementally maintained feature table fed by the signal and price streams.
 
-Both streams are normalized to one raw-row schema and processed together.  Each micro-batch
-first stores its raw rows under its batch number (rewritten identically if the batch is run
-again), then rebuilds the feature buckets its rows touch from all stored raw rows; see
-:mod:`signalcast.plans.maintenance`.  Late rows and corrections therefore change exactly the
-rows they affect: later fills, lags, rolling values, row numbers and price changes of their
-series, and rows entering or leaving the null filter.
+Both streams are read into one schema and processed together.  Each micro-batch first stores its
+observations under its batch number (rewritten identically if the batch is run again), then
+updates the feature table from the earliest year that they change; see :mod:`signalcast.plans.maintenance`.  Late
+rows and corrections therefore change exactly the rows they affect: later fills, lags, rolling values,
+row numbers and price changes of their series, and rows entering or leaving the null filter.
 """
 
 from __future__ import annotations
@@ -14,37 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalcast.plans.maintenance import BUCKET, DEFAULT_BUCKETS, bucket_of, rebuild_buckets
-
-KIND_SIGNAL = "signal"
-KIND_PRICE = "price"
-RAW_SCHEMA = (
-    "kind string, series_id bigint, obs_date string, data string, ts timestamp_ntz, "
-    "price double, ingested_at timestamp_ntz"
-)
-
-
-def raw_rows(signal: DataFrame, prices: DataFrame) -> DataFrame:
-    """Signal and price rows in one schema, tagged by ``kind``."""
-    sig = signal.select(
-        F.lit(KIND_SIGNAL).alias("kind"),
-        "series_id",
-        "obs_date",
-        "data",
-        F.lit(None).cast("timestamp_ntz").alias("ts"),
-        F.lit(None).cast("double").alias("price"),
-        "ingested_at",
-    )
-    prc = prices.select(
-        F.lit(KIND_PRICE).alias("kind"),
-        "series_id",
-        F.lit(None).cast("string").alias("obs_date"),
-        F.lit(None).cast("string").alias("data"),
-        "ts",
-        "price",
-        "ingested_at",
-    )
-    return sig.unionByName(prc)
+from signalcast.plans.maintenance import BUCKET, DEFAULT_BUCKETS, OBSERVATION_SCHEMA, YEAR, observations, update_features
 
 
 def start_incremental_features(
@@ -61,23 +30,13 @@ def start_incremental_features(
     """Starts the stream that keeps ``table_path`` equal to the features of all rows seen."""
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():  # an empty file changes nothing
-            return
-        staged = batch.withColumn(BUCKET, bucket_of("series_id", n_buckets))
-        batch_path = f"{raw_path}/batch={epoch_id}"
-        staged.write.mode("overwrite").partitionBy(BUCKET).parquet(batch_path)
-        written = spark.read.parquet(batch_path).select(BUCKET).distinct().collect()
-        buckets = sorted(r[BUCKET] for r in written)
-        if not buckets:
-            return
-        stored = spark.read.parquet(raw_path).filter(
-            (F.col("batch") <= epoch_id) & F.col(BUCKET).isin(buckets)
-        )
-        sig = stored.filter(F.col("kind") == KIND_SIGNAL).select("series_id", "obs_date", "data", "ingested_at")
-        prc = stored.filter(F.col("kind") == KIND_PRICE).select("series_id", "ts", "price", "ingested_at")
-        rebuild_buckets(spark, sig, prc, buckets, table_path, n_buckets)
+        spread = batch.hint("rebalance", F.col(BUCKET), F.col(YEAR))
+        spread.write.mode("overwrite").partitionBy(BUCKET, YEAR).parquet(f"{raw_path}/batch={epoch_id}")
+        stored = spark.read.schema(f"{OBSERVATION_SCHEMA}, batch bigint").parquet(raw_path).where(F.col("batch") <= epoch_id)
+        update_features(spark, stored, stored.where(F.col("batch") == epoch_id), table_path, f"batch-{epoch_id}", n_buckets)
 
-    writer = raw_rows(signal, prices).writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(process)
+    rows = observations(signal, prices, n_buckets)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(process)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -1,15 +1,20 @@
 """Streams equal their batch counterparts, also when stopped and restarted from a checkpoint."""
 
+import glob
 import os
+import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from signalcast.operators.features import FEATURE_TABLE_COLUMNS
+from signalcast.operators.features import FEATURE_TABLE_COLUMNS, build_features
 from signalcast.plans import inputs, maintenance, records
 from signalcast.plans.maintenance import read_feature_table
 from signalcast.session import new_path
+from signalcast.sources.prices import load_prices
+from signalcast.sources.signal import latest_signal_values, load_signal
 from signalcast.sources.tables import read_table
 from signalcast.streaming import jobs, snapshots
 from signalcast.streaming.features import start_incremental_features
@@ -124,3 +129,43 @@ def test_merge_equals_rebuild_for_any_cutoff(spark, small_tables, fraction):
     maintenance.merge_updates(spark, sig, prc, cutoff, path, n_buckets=8)
     want = inputs.feature_table(spark, small_tables).select(*FEATURE_TABLE_COLUMNS)
     assert _rows(read_feature_table(spark, path)) == _rows(want)
+
+
+def test_updates_replace_only_years_from_the_first_change_on(spark):
+    """Random updates of small made-up series equal a rebuild; files of earlier years keep their times."""
+    rng = random.Random(7)
+    start = datetime(2019, 11, 1)
+    path = new_path(spark, "years")
+    signal, prices = [], []
+    for step in range(4):
+        arrived = datetime(2024, 1, 1) + timedelta(days=step)
+        for series in range(1, 6):
+            days = rng.sample(range(800), 60) if step == 0 else rng.sample(range(500, 800), 3)
+            if step == 2 and series == 3:
+                days.append(5)
+            for day in days:
+                ts = start + timedelta(days=day)
+                # Series 4 has no value at first, series 5 never has one.
+                lacks = series == 5 or (series == 4 and step < 2) or rng.random() < 0.2
+                signal.append((series, str(ts.date()), None if lacks else str(rng.randint(0, 9)), arrived))
+                if rng.random() < 0.8:
+                    prices.append((series, ts, rng.choice([None, float("nan"), *map(float, range(1, 9))]), arrived))
+        sig = spark.createDataFrame(signal, "series_id bigint, obs_date string, data string, ingested_at timestamp_ntz")
+        prc = spark.createDataFrame(prices, "series_id bigint, ts timestamp_ntz, price double, ingested_at timestamp_ntz")
+        rows = maintenance.observations(sig, prc, 64)
+        files = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/rows/*/*/*.parquet")}
+        for _ in range(2 if step == 3 else 1):  # repeating an update changes nothing
+            changed = rows.where(F.col("ingested_at") == F.lit(arrived))
+            maintenance.update_features(spark, rows, changed, path, str(step), 64)
+        want = build_features(latest_signal_values(load_signal(sig)), load_prices(prc))
+        assert _rows(read_feature_table(spark, path)) == _rows(want)
+        if step == 1:
+            kept = [f for f in files if "year=2019" in f or "year=2020" in f]
+            assert kept and all(os.path.exists(f) and os.stat(f).st_mtime_ns == files[f] for f in kept)
+
+
+def test_feature_table_of_empty_feeds_is_empty(spark, small_tables):
+    path = new_path(spark, "empty")
+    sig, prc = (f(spark, small_tables).limit(0) for f in (inputs.raw_signal, inputs.raw_prices))
+    maintenance.merge_updates(spark, sig, prc, datetime(2024, 1, 1), path)
+    assert read_feature_table(spark, path).collect() == []
