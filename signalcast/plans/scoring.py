@@ -46,7 +46,7 @@ def score_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Fails before it reads any request if no base model was trained on these tables.
     """
-    bundle = mdl.load_bundle(spark, training.saved(spark, tables_dir, training.BASE).bundle_path)
+    bundle = mdl.load_bundle(spark, training.serving_path(spark, tables_dir))
     return score_requests(read_table(spark, tables_dir, "score_requests"), bundle)
 
 
@@ -55,7 +55,7 @@ def score_raw_output(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Fails before it reads any request if no base model was trained on these tables.
     """
-    bundle = mdl.load_bundle(spark, training.saved(spark, tables_dir, training.BASE).bundle_path)
+    bundle = mdl.load_bundle(spark, training.serving_path(spark, tables_dir))
     requests = req.dedupe_requests(read_table(spark, tables_dir, "score_requests"))
     checked = req.validate_requests(requests, fields=bundle.features).where("valid")
     raw = mdl.predict(checked, bundle, "_raw", invert_target=False)

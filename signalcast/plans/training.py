@@ -60,6 +60,7 @@ class TrainedRun:
 
 _FEATURES: dict[str, str] = {}
 _RUNS: dict[tuple[str, str], TrainedRun] = {}
+_PUBLISHED: dict[str, str] = {}
 
 
 def _digest(spark: SparkSession, tables_dir: str) -> str:
@@ -176,6 +177,16 @@ def trained(spark: SparkSession, tables_dir: str, kind: ModelKind = BASE) -> Tra
         return train_new(spark, tables_dir, kind)
 
 
+def publish(spark: SparkSession, tables_dir: str, run: TrainedRun) -> None:
+    """Puts the bundle of ``run`` into service for scoring jobs over the files now in ``tables_dir``."""
+    _PUBLISHED[_digest(spark, tables_dir)] = run.bundle_path
+
+
+def serving_path(spark: SparkSession, tables_dir: str) -> str:
+    """The published bundle, or that of the last base run if none was published."""
+    return _PUBLISHED.get(_digest(spark, tables_dir)) or saved(spark, tables_dir, BASE).bundle_path
+
+
 def _metrics_frame(spark: SparkSession, run: TrainedRun) -> DataFrame:
     return spark.createDataFrame([run.metrics], METRICS_SCHEMA)
 
