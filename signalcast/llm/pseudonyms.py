@@ -10,11 +10,13 @@ dates by their ranges.
 | card | all digits but the last, which is computed anew | separators, validity |
 | phone | all digits after the country code | country code, separators |
 | tax id | all nine digits | separators |
-| address | the four bytes as one number | |
+| account | all digits of an IBAN after its check digits, which are computed anew | country, letters, blanks |
+| address | the four bytes as one number; all digits of an IPv6 address | notation |
 | date | days of the 400 years from 1800 | notation |
 | mail | all letters and digits before the at sign | other characters, domain |
 
-Dates with slashes are read as month/day/year, and as day/month/year where only that gives a date.
+Dates with slashes are read as month/day/year, and as day/month/year where only that gives a date.  A date has the same
+pseudonym in every notation: days after the 12th stay after it, and others before, so that the result reads the same way.
 """
 
 from __future__ import annotations
@@ -26,6 +28,10 @@ from signalcast.llm.matches import bound, replaced
 
 MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 DATE = r"(?<![\d.,/-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\d/-]|[.,]\d)"
+# Four characters a group; letters alone stand only in the first one, a bank's name.
+ACCOUNT = r"(?<![\w-])[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z\d]{4}){1,6}(?: ?(?=[A-Z]{0,2}\d)[A-Z\d]{1,3})?(?!\w)"
+HEX = r"[\dA-Fa-f]{1,4}"
+ADDRESS_6 = rf"(?<![\w:.])(?=[A-Fa-f:]*\d)(?:(?:{HEX}:){{7}}{HEX}|{HEX}(?::{HEX}){{0,5}}::(?:{HEX}(?::{HEX}){{0,5}})?)(?![\w:]|\.\d)"
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 #: Groupings printed on cards.
 PRINTED = [r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}", r"\d{4}[ -]\d{6}[ -]\d{4,5}", r"\d{13,19}"]
@@ -35,22 +41,25 @@ OTHER = rf"{DATE}|\d{{4}}[ -]\d{{4}}[ -]\d{{4}}[ -]\d{{4}}|\d{{4}}[ -]\d{{6}}[ -
 PHONE = (
     r"(?:(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
     rf"|(?<![\w+])\+[1-9](?:(?:[ .-](?!{OTHER})|[ .-]?\(|\)[ .-]?)?\d){{7,14}}(?!\w|-\d)"
+    r"|(?<![\w.,+/-])0\d{2,4}[ -]\d{3,4}[ -]\d{3,4}(?![\w-]|[.,]\d)"
     r"|(?<![\w.,+/-])(?:1?[2-9]\d{9}|0[1-9]\d{8})(?![\w/-]|[.,]\d))"
 )
 COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 TAX_ID = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
+# Without hyphens only after its name.
+NAMED_TAX_ID = r"(?<=\b(?i:ssn|tin|tax id|social security number)[ :#]{1,3})\d{9}(?!\w|[.,-]\d)"
 # All groups of digits in a row, as other numbers can stand beside a card's; ``card_parts`` finds the cards in them.
 GROUP = r"\d++(?!\w|\.\d|-(?!\d))"
 CARD = rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}}){GROUP}(?:[ -](?!{DATE}|{PHONE}|{TAX_ID}){GROUP})*+"
 #: Any other grouping, longest first.
 GROUPED = [rf"\d(?:[ -]?\d){{{n - 1}}}" for n in range(19, 12, -1)]
 ISSUER = "^(?:1|2[2-7]|[3-6]|8[12]|9792)"  # first digits that card issuers have
-ANY = "|".join([MAIL, DATE, ADDRESS, PHONE, TAX_ID, CARD])
+ANY = "|".join([MAIL, DATE, ACCOUNT, ADDRESS_6, ADDRESS, NAMED_TAX_ID, PHONE, TAX_ID, CARD])
 
 ROUNDS = 8
 DAYS, DAY_PARTS = 146_097, (189, 773)  # 400 Gregorian years, and two factors of that number
 FIRST_DAY = "1800-01-01"
-DAY_FIRST, MOST_TURNS = "dd/MM/yyyy", 60
+MOST_TURNS = 60
 
 
 def permuted(x: Column, y: Column, sizes: tuple[Column, Column], key: str, kind: str) -> Column:
@@ -160,6 +169,30 @@ def card_parts(run: Column) -> Column:
     return bound(F.split(run, "(?=[ -])"), parts)
 
 
+def _rest_97(text: Column) -> Column:
+    """The text as a number, with A to Z as 10 to 35, modulo 97."""
+
+    def add(rest: Column, i: Column) -> Column:
+        place = F.conv(F.substr(text, i, F.lit(1)), 36, 10).cast("int")
+        return (rest * F.when(place > 9, 100).otherwise(10) + place) % 97
+
+    return F.aggregate(F.sequence(F.lit(1), F.length(text)), F.lit(0), add)
+
+
+def account(value: Column, key: str) -> Column:
+    """The pseudonym of a valid IBAN, else null."""
+    country, body = F.left(value, F.lit(2)), F.substr(value, F.lit(5))
+    plain = F.regexp_replace(body, " ", "")
+    digits = F.regexp_replace(body, "[^0-9]", "")
+
+    def checked(new: Column) -> Column:
+        check = 98 - _rest_97(F.concat(F.regexp_replace(new, " ", ""), country, F.lit("00")))
+        return F.concat(country, F.lpad(check.cast("string"), 2, "0"), new)
+
+    valid = _rest_97(F.concat(plain, F.left(value, F.lit(4)))) == 1
+    return F.when(valid, bound(_refilled(body, _mixed_text(digits, 10, key, "account"), "0-9", F.lit(0)), checked))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value, or the value itself if it passes no check."""
     digits, none = F.regexp_replace(value, "[^0-9]", ""), F.lit(0)
@@ -185,12 +218,17 @@ def pseudonym(value: Column, key: str) -> Column:
 
     def date(notation: str) -> Column:
         day = F.datediff(F.try_to_timestamp(value, F.lit(notation)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-        made = other_day(day)
-        if notation == DAY_FIRST:
-            # Moves on to a day after the 12th, so that the result cannot be read, or arise, as month/day/year.
-            turns = F.array(*(F.lit(i) for i in range(MOST_TURNS)))
-            made = F.aggregate(turns, made, lambda d, _: F.when(F.dayofmonth(on(d)) > 12, d).otherwise(other_day(d)))
-        return F.when((day >= 0) & (day < DAYS), F.date_format(on(made), notation))
+        turns = F.array(*(F.lit(i) for i in range(MOST_TURNS)))
+
+        def late(d: Column) -> Column:
+            return F.dayofmonth(on(d)) > 12
+
+        def moved(day: Column) -> Column:
+            # Moves on until the day is on the same side of the 12th again.
+            made = bound(late(day), lambda side: F.aggregate(turns, other_day(day), lambda d, _: F.when(late(d) == side, d).otherwise(other_day(d))))
+            return F.when((day >= 0) & (day < DAYS), F.date_format(on(made), notation))
+
+        return bound(day, moved)
 
     dates = F.coalesce(*(F.when(value.rlike(f), date(n)) for f, n in DATES))
     name = F.lower(F.regexp_replace(F.substring_index(value, "@", 1), "[^A-Za-z0-9]", ""))
@@ -208,18 +246,25 @@ def pseudonym(value: Column, key: str) -> Column:
     local = _refilled(F.substring_index(value, "@", 1), bound(name, mixed_name), "A-Za-z0-9", none)
     mail = F.concat(local, F.lit("@"), F.substring_index(value, "@", -1))
 
+    places = F.regexp_replace(F.lower(value), "[^0-9a-f]", "")
+    # At most 32 digits, permuted in pieces of 12.
+    mixed = F.transform(F.sequence(F.lit(0), F.floor((F.length(places) - 1) / 12).cast("int")), lambda i: _mixed_text(F.substr(places, i * 12 + 1, F.lit(12)), 16, key, "address"))
+    address_6 = _refilled(value, F.array_join(mixed, ""), "0-9A-Fa-f", none)
+
     new = (
         F.when(value.contains("@"), mail)
+        .when(value.rlike(f"^(?:{ACCOUNT})$"), account(value, key))
+        .when(value.contains(":"), address_6)
         .when(value.rlike(f"^(?:{DATE})$"), dates)
         .when(value.rlike(f"^(?:{ADDRESS})$"), address)
         .when(value.rlike(f"^(?:{PHONE})$"), phone)
-        .when(value.rlike(f"^(?:{TAX_ID})$"), tax_id)
+        .when(value.rlike(rf"^(?:{TAX_ID}|\d{{9}})$"), tax_id)
         .when((n >= 13) & (n <= 19) & (_luhn_sum(digits) % 10 == 0), card)
     )
     return F.coalesce(new, value)
 
 
-DATES = [(r"^\d{4}-", "yyyy-MM-dd"), (r"^\d{2}\.", "dd.MM.yyyy"), (r"^\d{2}/", "MM/dd/yyyy"), (r"^\d{2}/", DAY_FIRST)]
+DATES = [(r"^\d{4}-", "yyyy-MM-dd"), (r"^\d{2}\.", "dd.MM.yyyy"), (r"^\d{2}/", "MM/dd/yyyy"), (r"^\d{2}/", "dd/MM/yyyy")]
 
 
 def pseudonymise(df: DataFrame, text: str, key: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,10 +72,13 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return secret_scan.fit_scanner(docs, "text", "source").findings(docs, "doc_id", "text", "source")
 
 
-def pseudonymous_documents(spark: SparkSession, tables_dir: str, key: str = "change me in production") -> DataFrame:
-    """All documents with personal numbers, dates and addresses replaced by keyed pseudonyms."""
+def pseudonymous_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with personal numbers, dates and addresses replaced by keyed pseudonyms.
+
+    Without a ``key`` each run draws a secret one that nobody keeps: values stay linked within its result only.
+    """
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
-    return pseudonyms.pseudonymise(docs, "text", key)
+    return pseudonyms.pseudonymise(docs, "text", key or secrets.token_hex(32))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
