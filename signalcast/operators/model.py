@@ -63,16 +63,16 @@ class BundleNotFoundError(FileNotFoundError):
 def scaler_table(train: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per feature: ``feature, position, n_train, mean, scale`` over the given rows.
 
-    ``scale`` is the population standard deviation, replaced by 1 when it is 0.  One aggregate
-    computes every feature's statistics, partially on each partition.
+    ``scale`` is the population standard deviation, replaced by 1 when all values are equal (rounding can
+    leave a trace of a deviation then).  One aggregate computes every feature's statistics, partially on each partition.
     """
     aggs = [F.count(F.lit(1)).alias("n_train")]
     for i, name in enumerate(features):
-        aggs += [F.avg(name).alias(f"m{i}"), F.stddev_pop(name).alias(f"s{i}")]
+        aggs += [F.avg(name).alias(f"m{i}"), F.stddev_pop(name).alias(f"s{i}"), (F.min(name) == F.max(name)).alias(f"c{i}")]
     wide = train.agg(*aggs)
     entries = []
     for i, name in enumerate(features):
-        scale = F.when(F.col(f"s{i}") == 0, F.lit(1.0)).otherwise(F.col(f"s{i}"))
+        scale = F.when(F.col(f"c{i}"), F.lit(1.0)).otherwise(F.col(f"s{i}"))
         entries.append(
             F.struct(
                 F.lit(name).alias("feature"),

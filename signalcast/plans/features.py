@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalcast.functions.scalar import nan_to_null
@@ -216,22 +216,20 @@ def join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def next_step_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each series with five or more rows, the three model inputs of the step after its last.
 
-    Only each series' last five rows leave the numbering step, so the final aggregation is tiny.
+    Spark drops all but each partition's last five rows of a series before they are exchanged.
     """
     filled = inputs.filled_clean_signal(spark, tables_dir, rows_per_block=ROWS_PER_BLOCK)
-    counted = sequence_frame(
-        filled.select("series_id", "ts", "x"), ["series_id"], ["ts"], with_count=True,
-        rows_per_block=ROWS_PER_BLOCK,
-    )
-    last5 = counted.filter((F.col("n_rows") >= 5) & (F.col("position") >= F.col("n_rows") - 5))
-    last = F.max(F.when(F.col("position") == F.col("n_rows") - 1, F.col("x")))
-    second = F.max(F.when(F.col("position") == F.col("n_rows") - 2, F.col("x")))
-    return last5.groupBy("series_id").agg(
+    latest = Window.partitionBy("series_id").orderBy(F.desc("ts"))
+    last5 = filled.select("series_id", "ts", "x", F.row_number().over(latest).alias("back")).where("back <= 5")
+    last, second = (F.max(F.when(F.col("back") == i, F.col("x"))) for i in (1, 2))
+    found = last5.groupBy("series_id").agg(
         F.max("ts").alias("last_ts"),
         last.alias("data_lag1"),
         (last - second).alias("data_change_prev_day"),
         F.avg("x").alias("data_rolling_mean"),
+        F.count("x").alias("n"),
     )
+    return found.where("n = 5").drop("n")
 
 
 def event_series_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +62,23 @@ def base_run(spark, planted):
     return _train(spark, split, root, training.with_params(training.BASE, **SMALL), "base")
 
 
+def test_scaler_values(spark):
+    draw = random.Random(5)
+    rows = [(draw.gauss(1e6, 3), draw.expovariate(1), 7.0) for _ in range(200)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    names = ["a", "b", "c"]
+    table = {r["feature"]: r for r in mdl.scaler_table(df, names).collect()}
+    for i, name in enumerate(names):
+        column = [r[i] for r in rows]
+        found = table[name]
+        assert (found["position"], found["n_train"]) == (i, 200)
+        assert found["mean"] == pytest.approx(statistics.fmean(column), rel=1e-12)
+        assert found["scale"] == pytest.approx(statistics.pstdev(column) or 1.0, rel=1e-9)
+    scaled = mdl.apply_scaler(df, mdl.fit_scaler(df, names), names).collect()
+    want = [(r[0] - table["a"]["mean"]) / table["a"]["scale"] for r in rows]
+    assert sorted(r["a"] for r in scaled) == pytest.approx(sorted(want)) and max(abs(r["c"]) for r in scaled) < 1e-12
+
+
 def test_planted_signal_is_learned(spark, base_run):
     m = base_run.metrics
     assert m["r2"] > 0.5
