@@ -78,7 +78,7 @@ def latest_known(
         mine = F.filter("_rows", lambda r: r["role"] == role)
         return F.array_sort(F.transform(mine, lambda r: F.struct(r["order"].alias("order"), r["ts"].alias("ts"), r["data"].alias("data"))))
 
-    found = met.select(request_id, F.slice(of("row"), 1, depth).alias("_newest"), of("value").alias("_values"), of("first")[0]["data"].alias("_first"))
+    found = met.select(request_id, F.slice(of("row"), 1, depth).alias("_newest"), of("value").alias("_values"), F.get(of("first"), F.lit(0))["data"].alias("_first"))
     found = found.where((F.size("_newest") == depth) & F.col("_first").isNotNull())
     x = F.transform(
         "_newest",

@@ -58,6 +58,16 @@ def test_corrections_count_from_their_arrival(spark):
     assert got == {1: [4, 3, 2, 1, 1], 2: [5, 4, 3, 2, 1], 3: [5, 4, 3, 20, 1], 4: [5, 3, 3, 20, 1]}
 
 
+def test_no_inputs_are_known_before_the_first_value(spark):
+    hour = dt.timedelta(hours=1)
+    points = [(1, T0 + i * hour, None if i < 8 else float(i), T0 + i * hour) for i in range(10)]
+    known = as_known.latest_known(
+        spark.createDataFrame([(0, 1, T0 + 6 * hour), (1, 1, T0 + 8 * hour)], "request_id long, series_id long, received_at timestamp_ntz"),
+        spark.createDataFrame(points, "series_id long, ts timestamp_ntz, data double, ingested_at timestamp_ntz"),
+    )
+    assert [(r.request_id, [k.x for k in r.known]) for r in known.collect()] == [(1, [8] * 5)]
+
+
 def test_prices_around_requests(spark):
     hour = dt.timedelta(hours=1)
     prices = spark.createDataFrame([(1, T0 + i * hour, float(i * i)) for i in range(50)], "series_id long, ts timestamp_ntz, price double")
