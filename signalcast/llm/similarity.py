@@ -23,7 +23,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +37,7 @@ SET_COST = 200  # a set costs a task about as much as so many shingles more
 LEAF = 8
 LEAST_SPARE = 2
 SPARE_PER_CENT = 15  # segments that a set may leave out, of the number that may differ
+KEY_BITS = np.uint64((1 << 48) - 1)  # shorter keys take less room; one that two sets share by chance costs a comparison at most
 LESS = 0.75  # sizes of one band: from this share of its upper end, or less for a lower similarity
 
 
@@ -100,7 +100,7 @@ def segment_keys(sets: list[np.ndarray], per_cent: int) -> tuple[list[np.ndarray
                 own = np.concatenate([own, mix(mix(empty + salt[i]) + np.uint64(1))])
             keys[i].append(own)
             sides[i].append(np.full(len(own), 2 * max(left_out[i], 0) + later))
-    return [np.concatenate(k) for k in keys], [np.concatenate(k) for k in sides]
+    return [np.concatenate(k) & KEY_BITS for k in keys], [np.concatenate(k) for k in sides]
 
 
 def _set_key(values: np.ndarray) -> int:
@@ -136,11 +136,14 @@ def _first_of_each(keys: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))
 
 
-OFFERED = "place long, class long, key long, side long, shared boolean"
+OFFERED = "class long, place long, key long, side long"
 
 
 def _offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Marks keys that several classes of one batch have, and sends only one of these classes to the key's place."""
+    """Marks keys that several classes of one batch have, and sends only one of these classes to the key's place.
+
+    The place is the key itself then, and ``key`` is null.  Keys known to be shared go anywhere.
+    """
     for batch in batches:
         held = batch.column("keys")
         keys, sides = (batch.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("keys", "sides"))
@@ -157,8 +160,9 @@ def _offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = np.bincount(first, minlength=len(keys))[first] > 1
         spread = mix((keys ^ owners).view(np.uint64)).view(np.int64)
         for place, rows, known in ((keys, lead, False), (spread, shared, True)):
-            columns = [pa.array(c[rows]) for c in (place, owners, keys, sides)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.full(int(rows.sum()), known))], names=["place", "class", "key", "side", "shared"])
+            key = pa.array(keys[rows]) if known else pa.nulls(int(rows.sum()), pa.int64())
+            columns = [pa.array(owners[rows]), pa.array(place[rows]), key, pa.array(sides[rows])]
+            yield pa.RecordBatch.from_arrays(columns, names=["class", "place", "key", "side"])
 
 
 def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,8 +170,8 @@ def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting = None  # the last key's only class so far
     last = None  # the last key, if several classes have it
     for batch in batches:
-        yield batch.filter(batch.column("shared")).select(["class", "key", "side"])
-        rest = batch.filter(pc.invert(batch.column("shared"))).select(["class", "key", "side"])
+        yield batch.filter(batch.column("key").is_valid()).select(["class", "key", "side"])
+        rest = batch.filter(batch.column("key").is_null()).select(["class", "place", "side"])
         if not rest.num_rows:
             continue
         own, keys, sides = (c.to_numpy(zero_copy_only=False) for c in rest.columns)
