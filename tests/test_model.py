@@ -203,3 +203,17 @@ def test_score_stream_equals_batch_across_restart(spark, small_tables, base_run)
     batch = score_requests(raw, base_run.bundle)
     assert streamed.count() == raw.count()
     assert sorted(map(tuple, streamed.select(*batch.columns).collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_fit_partitions_stop_growing_with_the_rows():
+    params = mdl.ForestParams()
+    assert [mdl.fit_partitions(n, params) for n in (0, 2_500, 2_501, 80_000, 3_000_000)] == [1, 1, 2, 32, 32]
+    assert mdl.fit_partitions(90_000_000, params) == 90
+
+
+def test_long_partitions_grow_the_same_forest_again(spark):
+    rows = spark.range(400).selectExpr("id % 3 series_id", "timestamp_ntz '2025-01-01' + make_dt_interval(id) ts", "double(id * 7 % 20) x", "double(id % 2) z")
+    params = mdl.ForestParams(num_trees=5, max_depth=4, rows_per_fit_partition=10, most_fit_partitions=2)
+    first, again = (mdl.fit_forest(rows.repartition(n), ["x", "z"], F.col("x") * 2, params) for n in (1, 5))
+    nodes = [forest.toDebugString.split("\n", 1)[1] for forest in (first, again)]  # the first line names the object
+    assert nodes[0] == nodes[1] and first.featureImportances[0] > 0.9
