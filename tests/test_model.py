@@ -217,3 +217,25 @@ def test_long_partitions_grow_the_same_forest_again(spark):
     first, again = (mdl.fit_forest(rows.repartition(n), ["x", "z"], F.col("x") * 2, params) for n in (1, 5))
     nodes = [forest.toDebugString.split("\n", 1)[1] for forest in (first, again)]  # the first line names the object
     assert nodes[0] == nodes[1] and first.featureImportances[0] > 0.9
+
+
+def test_forest_of_many_rows_needs_no_job_for_each_level(spark):
+    rows = spark.range(20_000).selectExpr(
+        "id % 3 series_id", "timestamp_ntz '2025-01-01' + make_dt_interval(0, id) ts", "double(id * 7 % 200) x", "double(id % 2) z"
+    )
+    label = F.when(F.col("x") > 99, 5.0).otherwise(F.col("z"))
+
+    def fitted(depth: int, parts: int):
+        spark.sparkContext.setJobGroup(f"depth-{depth}-{parts}", "forest of many rows")
+        forest = mdl.fit_forest(rows.repartition(parts), ["x", "z"], label, mdl.ForestParams(num_trees=7, max_depth=depth))
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(f"depth-{depth}-{parts}")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return forest, len(jobs)
+
+    (_, few), (first, many), (again, _) = fitted(2, 1), fitted(10, 1), fitted(10, 5)
+    assert few == many
+    nodes = [forest.toDebugString.split("\n", 1)[1] for forest in (first, again)]
+    assert nodes[0] == nodes[1] and first.getNumTrees == 7
+    scored = mdl.predict(rows.withColumn("y", label), mdl.Bundle(first, None, ("x", "z"), False))
+    assert scored.where("abs(predicted - y) > 1e-9 and abs(x - 99.5) > 5").isEmpty()
+    assert sum(first.featureImportances) == pytest.approx(1.0)
