@@ -122,3 +122,14 @@ def test_long_series_are_trained_by_mllib(spark, small_tables):
         assert r.rmse**2 == pytest.approx(r.mse) and r.no_change_mse == pytest.approx(mixed[series].no_change_mse)
         assert (r.n_train, r.n_test) == (mixed[series].n_train, mixed[series].n_test)
     assert 1 <= sum(short[s].mse != mixed[s].mse for s in short) < len(short)
+
+
+def test_boosted_trees_get_one_row_for_each_combination_of_bins(spark, monkeypatch):
+    seen, fit = [], experiments.GBTRegressor.fit
+    monkeypatch.setattr(experiments.GBTRegressor, "fit", lambda self, rows: seen.append(rows.count()) or fit(self, rows))
+    features = [f"double(id % {n}) {c}" for n, c in zip((10, 7, 3), experiments.BASE_COLUMNS, strict=True)]
+    change = "if(id % 10 > 4, 3D, 0D) price_change"
+    rows = spark.range(40_000).selectExpr("id series_id", "timestamp_ntz '2025-01-01' ts", *features, change)
+    got = {r.model: r for r in experiments.compare_on(rows, rows, trees=3, depth=2).collect()}
+    assert seen == [210]
+    assert got["boosted"].n == 40_000 and got["boosted"].mse < 1e-9 < got["linear"].mse
