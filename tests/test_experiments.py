@@ -133,3 +133,11 @@ def test_boosted_trees_get_one_row_for_each_combination_of_bins(spark, monkeypat
     got = {r.model: r for r in experiments.compare_on(rows, rows, trees=3, depth=2).collect()}
     assert seen == [210]
     assert got["boosted"].n == 40_000 and got["boosted"].mse < 1e-9 < got["linear"].mse
+
+
+def test_series_forests_are_saved_with_their_predictions(spark, small_tables, monkeypatch, tmp_path):
+    monkeypatch.setattr(experiments, "new_path", lambda spark, kind: f"{tmp_path}/{kind}")
+    kind = training.with_params(training.BASE, num_trees=2, max_depth=2)
+    found = {r.series_id: r.n_test for r in experiments.train_per_series(spark, small_tables, kind).collect()}
+    saved = spark.read.parquet(f"{tmp_path}/runs/per-series/bundles").selectExpr("series_id", "size(predictions) n", "size(roots) trees").collect()
+    assert {r.series_id: r.n for r in saved} == found and {r.trees for r in saved} == {2}
