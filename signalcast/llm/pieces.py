@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from signalcast.llm.batches import bound_batches
 
 SPACE = "▁"
-# What one Python worker remembers: about 200 MB.
+# What one Python worker remembers during a task: about 200 MB.
 MOST_WORDS = 350_000
 MOST_PAIRS = 1_000_000
 SLICE_BYTES = 4_000_000
@@ -75,6 +75,10 @@ class PieceTable:
         self.ends.make_automaton()
         self.space = self.id[SPACE]
         self.raw = [np.int32(i).tobytes() for i in range(len(self.text))]
+        self.forget()
+
+    def forget(self) -> None:
+        """Empties the memory of words and pairs."""
         self.pairs: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -192,6 +196,12 @@ def table_of(model: bytes) -> PieceTable:
     return _tables[key]
 
 
+def forget_words() -> None:
+    """Empties the memory of this Python process's tables."""
+    for table in _tables.values():
+        table.forget()
+
+
 def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
     """The batch in parts of a few megabytes, so that results do not pile up in memory."""
     rows = max(1, int(batch.num_rows * SLICE_BYTES / max(1, batch.column(column).nbytes)))
@@ -205,10 +215,13 @@ def _with(df: DataFrame, value: Column, name: str, kind: pa.DataType, sql: str,
     given = df.select(*own.columns, value.alias("__value"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch, batch.num_columns - 1):
-                columns = [*part.columns[:-1], make(part.column(part.num_columns - 1)).cast(kind)]
-                yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names[:-1], name])
+        try:
+            for batch in batches:
+                for part in _slices(batch, batch.num_columns - 1):
+                    columns = [*part.columns[:-1], make(part.column(part.num_columns - 1)).cast(kind)]
+                    yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names[:-1], name])
+        finally:  # Spark keeps Python workers for later tasks, which need the memory for other work.
+            forget_words()
 
     return given.mapInArrow(run, own.select("*", F.lit(None).cast(sql).alias(name)).schema)
 
