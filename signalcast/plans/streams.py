@@ -22,7 +22,7 @@ def score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     bundle = base_bundle(spark, tables_dir)
     root = new_path(spark, "score_stream")
     query = jobs.start_scoring(
-        table_stream(spark, tables_dir, "score_requests", files_per_trigger=1),
+        table_stream(spark, tables_dir, "score_requests"),
         bundle,
         f"{root}/sink",
         f"{root}/checkpoint",
@@ -36,7 +36,7 @@ def stream_signal_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_path(spark, "signal_quality")
     query = jobs.start_signal_quality(
         spark,
-        table_stream(spark, tables_dir, "signal_points", files_per_trigger=1),
+        table_stream(spark, tables_dir, "signal_points"),
         f"{root}/table",
         f"{root}/checkpoint",
     )
@@ -49,7 +49,7 @@ def request_errors_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_path(spark, "request_errors")
     query = jobs.start_request_errors(
         spark,
-        table_stream(spark, tables_dir, "score_requests", files_per_trigger=1),
+        table_stream(spark, tables_dir, "score_requests"),
         f"{root}/table",
         f"{root}/checkpoint",
     )
@@ -60,7 +60,7 @@ def request_errors_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_dedupe_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoring requests once per request id, de-duplicated as they arrive, also across restarts."""
     root = new_path(spark, "request_dedupe")
-    requests = table_stream(spark, tables_dir, "score_requests", files_per_trigger=1)
+    requests = table_stream(spark, tables_dir, "score_requests")
     jobs.start_request_dedupe(requests, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
     return spark.read.schema(requests.schema).parquet(f"{root}/sink").select("request_id", "series_id", "received_at", "payload")
 
@@ -70,8 +70,8 @@ def incremental_build_features(spark: SparkSession, tables_dir: str) -> DataFram
     root = new_path(spark, "incremental_features")
     query = start_incremental_features(
         spark,
-        table_stream(spark, tables_dir, "signal_points", files_per_trigger=1),
-        table_stream(spark, tables_dir, "price_points", files_per_trigger=1),
+        table_stream(spark, tables_dir, "signal_points"),
+        table_stream(spark, tables_dir, "price_points"),
         f"{root}/raw",
         f"{root}/table",
         f"{root}/checkpoint",

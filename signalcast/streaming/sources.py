@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalcast.sources.tables import SCHEMAS
+from signalcast.session import is_folder
+from signalcast.sources.tables import SCHEMAS, table_path
 
 
 def table_stream(
@@ -17,10 +18,14 @@ def table_stream(
 ) -> DataFrame:
     """Streams the Parquet files of table ``name`` found in ``source_dir`` as they arrive.
 
-    ``file_glob`` picks the table's files in a shared folder (by default ``{name}.parquet``);
-    files are taken in arrival order, ``files_per_trigger`` at a time.
+    ``file_glob`` picks the table's files in a shared folder.  By default the table is the file ``{name}.parquet``, or
+    all files in the folder of that name.  Files are taken in arrival order, ``files_per_trigger`` at a time.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", file_glob or f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if file_glob is None and is_folder(spark, table_path(source_dir, name)):
+        source_dir = table_path(source_dir, name)
+    else:
+        reader = reader.option("pathGlobFilter", file_glob or f"{name}.parquet")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(source_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from signalcast.operators.features import FEATURE_TABLE_COLUMNS, build_features
-from signalcast.plans import inputs, maintenance, records
+from signalcast.plans import inputs, maintenance, records, streams
 from signalcast.plans.maintenance import read_feature_table
 from signalcast.session import new_path
 from signalcast.sources.prices import load_prices
@@ -169,3 +169,9 @@ def test_feature_table_of_empty_feeds_is_empty(spark, small_tables):
     sig, prc = (f(spark, small_tables).limit(0) for f in (inputs.raw_signal, inputs.raw_prices))
     maintenance.merge_updates(spark, sig, prc, datetime(2024, 1, 1), path)
     assert read_feature_table(spark, path).collect() == []
+
+
+def test_tables_of_many_files_are_streamed_whole(spark, tmp_path):
+    rows = spark.range(40).selectExpr("id request_id", "id % 3 series_id", "timestamp_ntz '2025-01-01' received_at", "'{}' payload")
+    rows.repartition(4).write.parquet(f"{tmp_path}/score_requests.parquet")
+    assert streams.request_dedupe_stream(spark, str(tmp_path)).count() == 40
