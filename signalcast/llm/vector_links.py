@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalcast.llm.graph import Groups, connected, near_pairs, numbered
-from signalcast.llm.vectors import apart, in_blocks, matrix, placed, usable
+from signalcast.llm.vectors import apart, in_blocks, placed, strips, usable
 from signalcast.session import Workspace
 
 AXES = 8
 LEAF = 256
+STRIPS = 8
 
 
 def principal_axes(df: DataFrame, vector: str, row_id: str, most_rows: int = 10_000) -> dict[int, np.ndarray]:
@@ -80,12 +82,15 @@ def _labels(linked: np.ndarray) -> np.ndarray:
 def _link_blocks(cosine: float):
     epsilon = float(np.sqrt(2 - 2 * cosine)) + 1e-9
 
-    def run(pair: pa.Table) -> pa.Table:
-        sides = pair.to_pylist()
-        ids = [np.frombuffer(s["ids"], np.int64) for s in sides]
-        units = [np.frombuffer(s["vectors"]).reshape(len(i), -1) for s, i in zip(sides, ids, strict=True)]
-        places = [np.frombuffer(s["places"]).reshape(len(i), -1) for s, i in zip(sides, ids, strict=True)]
-        same = len(sides) == 1
+    def run(blocks: pa.Table) -> pa.Table:
+        blocks = blocks.sort_by("node")
+        ids, units, places = [], [], []
+        for strip in np.unique(blocks["strip"].to_numpy()):
+            side = blocks.filter(pa.compute.equal(blocks["strip"], strip))
+            ids.append(np.concatenate([np.frombuffer(v.as_buffer(), np.int64) for v in side["ids"]]))
+            for name, joined in (("vectors", units), ("places", places)):
+                joined.append(np.concatenate([np.frombuffer(v.as_buffer()) for v in side[name]]).reshape(len(ids[-1]), -1))
+        same = len(ids) == 1
         start = 0 if same else len(ids[0])
         every = ids[0] if same else np.concatenate(ids)
         counts, groups = np.zeros(len(every), np.int64), Groups(len(every))
@@ -140,9 +145,13 @@ def link_vectors(df: DataFrame, row_id: str, vector: str, cosine: float = 0.95)
         return apart(a["low"], a["high"], b["low"], b["high"]) <= epsilon**2 + 1e-9
 
     pairs = near_pairs(bounds, combine, may_link, work)
-    sides = pairs.select("tree", "a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("node"))
-    routed = sides.join(blocks.select("tree", "node", "ids", "vectors", "places"), ["tree", "node"])
-    found = routed.groupBy("tree", "a", "b").applyInArrow(_link_blocks(cosine), "id long, links long, root long")
+    strip = work.table(strips(blocks, STRIPS), "strips")
+    for node, name in (("a", "left"), ("b", "right")):
+        pairs = pairs.join(strip.select("tree", F.col("node").alias(node), F.col("strip").alias(name)), ["tree", node])
+    ends = F.inline(F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("strip")) for a, b in (("a", "left"), ("b", "right")))))
+    met = pairs.select("tree", "left", "right", ends).distinct()
+    routed = met.join(blocks.select("tree", "node", "ids", "vectors", "places"), ["tree", "node"])
+    found = routed.groupBy("tree", "left", "right").applyInArrow(_link_blocks(cosine), "id long, links long, root long")
     found = work.table(found, "found")
     groups = connected(found.select(F.col("id").alias("a"), F.col("root").alias("b")), work, "groups")
     counts = found.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("n_links"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 21
+STRIP_BYTES = 1 << 25
 PLACED = "id long, vector array<double>, place array<double>, cell array<int>"
 BLOCK = "tree int, part int, seq int, ids binary, vectors binary, places binary, low array<double>, high array<double>"
 
@@ -103,3 +104,15 @@ def apart(low: Column, high: Column, other_low: Column, other_high: Column) -> C
         lambda a, b: F.greatest(a, b),
     )
     return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + F.pow(F.greatest(gap, F.lit(0.0)), 2))
+
+
+def strips(blocks: DataFrame, fewest: int) -> DataFrame:
+    """The ``strip`` of each block (``tree``, ``node``): a run of neighbours that one task compares with another run.
+
+    A block is sent once for each strip that it meets, not for each block.  A strip holds about ``STRIP_BYTES`` of vectors;
+    small trees are cut into ``fewest`` strips, as far as they have blocks, so that several tasks share the work.
+    """
+    size = F.sum(F.length("ids").cast("long") * F.col("tree"))  # 8 bytes an id, and 8 for each of the tree's components
+    trees = blocks.groupBy("tree").agg(F.count("*").alias("n"), F.greatest(F.lit(fewest), F.ceil(size / STRIP_BYTES)).alias("strips"))
+    strip = F.floor(F.col("node") * F.col("strips") / F.col("n")).cast("int")
+    return blocks.select("tree", "node").join(F.broadcast(trees), "tree").select("tree", "node", strip.alias("strip"))

@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from signalcast.llm import vectors
 from signalcast.llm.graph import numbered
 from signalcast.llm.vector_links import link_vectors
 from signalcast.llm.vector_search import chi_square_bound, nearest
@@ -69,3 +70,17 @@ def test_blocks_are_numbered_where_they_are(spark, tmp_path):
 
 def test_chi_square_bound():
     assert abs(chi_square_bound(0.95, 2) - 5.991) < 0.001 and abs(chi_square_bound(0.98, 8) - 18.168) < 0.001
+
+
+def test_blocks_travel_in_strips(spark, monkeypatch):
+    blocks = spark.createDataFrame([(16, i, bytes(80)) for i in range(200)] + [(64, 0, bytes(80))], "tree int, node int, ids binary")
+
+    def sizes() -> list[int]:
+        found = vectors.strips(blocks, 8).where("tree = 16").groupBy("strip").agg(F.count("*"), F.max("node") - F.min("node"))
+        rows = found.orderBy("strip").collect()
+        assert all(n == span + 1 for _, n, span in rows)
+        return [n for _, n, _ in rows]
+
+    assert sizes() == [25] * 8  # however many small blocks there are
+    monkeypatch.setattr(vectors, "STRIP_BYTES", 12_800)
+    assert sizes() == [10] * 20
