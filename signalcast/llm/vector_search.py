@@ -14,16 +14,18 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalcast.llm.graph import numbered
-from signalcast.llm.vectors import apart, in_blocks, placed, usable
+from signalcast.llm.vectors import apart, in_blocks, placed, strips, usable
 from signalcast.session import Workspace
 
 DIMENSIONS = 8
 LEAF = 64
 QUERIES = 512
+STRIPS = 32
 
 
 def chi_square_bound(chance: float, dimensions: int = DIMENSIONS) -> float:
@@ -67,7 +69,7 @@ class Block:
         self.high = np.array([self.places[r].max(0) for r in self.leaves])
 
     def search(self, ids: np.ndarray, q: np.ndarray, longest: float, floor: np.ndarray, k: int, limit: float, seed: int):
-        """(query id, id, score) of each query's ``k`` best here that score at least ``floor``."""
+        """(number of the query, id, score) of each query's ``k`` best here that score at least ``floor``."""
         norms = np.linalg.norm(q, axis=1)
         at = np.hstack([q * (longest / norms)[:, None], np.zeros((len(q), 1))]) @ projection(q.shape[1], seed)
         gaps = np.maximum(0, np.maximum(self.low[None] - at[:, None], at[:, None] - self.high[None]))
@@ -94,7 +96,7 @@ class Block:
             rows = np.flatnonzero((row > -np.inf) & (row >= least - 1e-9 * max(1.0, abs(least) if np.isfinite(least) else 1.0)))
             exact = (self.x[rows] * q[i]).sum(1)  # summed alike for every row, so that equal vectors tie
             first = np.lexsort((self.ids[rows], -exact))[:k]
-            out.append((np.full(len(first), query), self.ids[rows][first], exact[first]))
+            out.append((np.full(len(first), i), self.ids[rows][first], exact[first]))
         return [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.array([])] * 3
 
 
@@ -102,40 +104,64 @@ class Block:
 FOUND = "tree int, q int, query_id long, id long, score double, reach double"
 
 
-def _search(longest: float, k: int, limit: float, seed: int):
-    """Searches one block for one pack of queries, whose known k-th best scores are in ``floors``."""
-
-    def run(pair: pa.Table) -> pa.Table:
-        sides = pair.to_pylist()
-        asked, data = next(s for s in sides if s["is_query"]), next(s for s in sides if not s["is_query"])
-        ids = np.frombuffer(asked["ids"], np.int64)
-        vectors = np.frombuffer(asked["vectors"]).reshape(len(ids), -1)
-        known = {f["query_id"]: f["floor"] for f in asked["floors"] or []}
-        floor = np.array([known.get(i, -np.inf) for i in ids.tolist()])
-        block, parts = Block(data), []
-        for at in range(0, len(ids), QUERIES):
+class Pack:
+    """A pack of queries with their ``k`` best so far, and the score that a vector must reach to be among them."""
+
+    def __init__(self, row: dict, k: int):
+        self.row, self.k = row, k
+        self.ids = np.frombuffer(row["ids"], np.int64)
+        self.vectors = np.frombuffer(row["vectors"]).reshape(len(self.ids), -1)
+        known = {f["query_id"]: f["floor"] for f in row["floors"] or []}
+        self.floor = np.array([known.get(i, -np.inf) for i in self.ids.tolist()])
+        self.best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+
+    def meet(self, block: Block, longest: float, limit: float, seed: int) -> None:
+        parts = [self.best]
+        for at in range(0, len(self.ids), QUERIES):
             some = slice(at, at + QUERIES)
-            parts.append(block.search(ids[some], vectors[some], longest, floor[some], k, limit, seed))
+            query, near, score = block.search(self.ids[some], self.vectors[some], longest, self.floor[some], self.k, limit, seed)
+            parts.append((query.astype(np.int64) + at, near.astype(np.int64), score))
         query, near, score = (np.concatenate(c) for c in zip(*parts, strict=True))
-        last = np.full(len(ids), -np.inf)  # each query's k-th best score
-        by_query: dict[int, list[float]] = {}
-        for i, x in zip(query.tolist(), score.tolist(), strict=True):
-            by_query.setdefault(i, []).append(x)
-        for at, i in enumerate(ids.tolist()):
-            if len(by_query.get(i, [])) >= k:
-                last[at] = min(by_query[i])
-        reach = limit * np.maximum(0, 2 * longest**2 - 2 * last * longest / np.linalg.norm(vectors, axis=1))
-        n, m = len(query), len(ids)
-        return pa.table(
-            {
-                "tree": pa.array(np.full(n + m, asked["tree"]), pa.int32()),
-                "q": pa.array(np.full(n + m, asked["q"]), pa.int32()),
-                "query_id": pa.array(np.concatenate([query, ids]).astype(np.int64)),
-                "id": pa.array([*near.tolist(), *[None] * m], pa.int64()),
-                "score": pa.array(np.concatenate([score, last])),
-                "reach": pa.array(np.concatenate([np.zeros(n), reach])),
-            }
-        )
+        order = np.lexsort((near, -score, query))
+        query, near, score = query[order], near[order], score[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        self.best = query[rank < self.k], near[rank < self.k], score[rank < self.k]
+        last = rank == self.k - 1
+        self.floor[query[last]] = np.maximum(self.floor[query[last]], score[last])
+
+
+def _search(longest: float, k: int, limit: float, seed: int):
+    """Searches some blocks, each for the packs of queries that want it."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        is_query = rows["is_query"]
+        packs = [Pack(row, k) for row in rows.filter(is_query).to_pylist()]
+        data = rows.filter(pa.compute.invert(is_query))
+        for at in range(len(data)):
+            (row,) = data.slice(at, 1).to_pylist()
+            block = Block(row)
+            for pack in packs:
+                if row["d"] in pack.row["wanted"]:
+                    pack.meet(block, longest, limit, seed)
+        out = []
+        for pack in packs:
+            query, near, score = pack.best
+            last = pack.floor
+            reach = limit * np.maximum(0, 2 * longest**2 - 2 * last * longest / np.linalg.norm(pack.vectors, axis=1))
+            n, m = len(query), len(last)
+            out.append(
+                pa.table(
+                    {
+                        "tree": pa.array(np.full(n + m, pack.row["tree"]), pa.int32()),
+                        "q": pa.array(np.full(n + m, pack.row["q"]), pa.int32()),
+                        "query_id": pa.array(np.concatenate([pack.ids[query], pack.ids])),
+                        "id": pa.array([*near.tolist(), *[None] * m], pa.int64()),
+                        "score": pa.array(np.concatenate([score, last])),
+                        "reach": pa.array(np.concatenate([np.zeros(n), reach])),
+                    }
+                )
+            )
+        return pa.concat_tables(out)
 
     return run
 
@@ -176,22 +202,27 @@ def nearest(
     met = work.table(near.select("tree", "q", "d", gap.alias("gap")).withColumn("turn", order), "met")
 
     def search(pairs: DataFrame, floors: DataFrame | None, name: str) -> DataFrame:
-        asked = pairs.join(packs.select("tree", "q", "ids", "vectors", "places"), ["tree", "q"])
+        """Searches pairs of a pack ``q`` and a block ``d``; those alike in ``left`` and ``right`` share a task, which gets each once."""
+        task = ["tree", "left", "right"]
+        asked = pairs.groupBy(*task, "q").agg(F.collect_list("d").alias("wanted")).join(packs, ["tree", "q"])
         none = F.lit(None).cast("array<struct<query_id:bigint,floor:double>>").alias("floors")
         asked = asked.join(floors, ["tree", "q"]) if floors is not None else asked.select("*", none)
-        data = pairs.join(blocks.select("tree", "d", "ids", "vectors", "places"), ["tree", "d"]).select("*", none)
-        columns = ["tree", "q", "d", "ids", "vectors", "places", "floors"]
-        sides = asked.select(*columns, F.lit(True).alias("is_query")).unionByName(
-            data.select(*columns, F.lit(False).alias("is_query"))
+        data = pairs.select(*task, "d").distinct().join(blocks, ["tree", "d"])
+        columns = [*task, "ids", "vectors", "places"]
+        sides = asked.select(*columns, "q", "wanted", "floors", F.lit(True).alias("is_query")).unionByName(
+            data.select(*columns, "d", F.lit(False).alias("is_query")), allowMissingColumns=True
         )
-        return work.table(sides.groupBy("tree", "q", "d").applyInArrow(_search(longest, k, limit, seed), FOUND), name)
+        return work.table(sides.groupBy(*task).applyInArrow(_search(longest, k, limit, seed), FOUND), name)
 
-    first = search(met.where("turn = 1").select("tree", "q", "d"), None, "first")
+    first = search(met.where("turn = 1").select("tree", "q", "d", F.lit(0).alias("left"), F.col("d").alias("right")), None, "first")
     known = first.where("id is null").groupBy("tree", "q").agg(
         F.max("reach").alias("reach"), F.collect_list(F.struct("query_id", F.col("score").alias("floor"))).alias("floors")
     )
     known = work.table(known, "floors")
     others = met.where("turn > 1").join(known, ["tree", "q"]).where("gap <= reach").select("tree", "q", "d")
+    for rows, node, name, fewest in ((packs, "q", "left", 1), (blocks, "d", "right", STRIPS)):
+        strip = work.table(strips(rows.withColumnRenamed(node, "node"), fewest), name)
+        others = others.join(strip.select("tree", F.col("node").alias(node), F.col("strip").alias(name)), ["tree", node])
     rest = search(others, known.select("tree", "q", "floors"), "rest")
     every = first.unionByName(rest).where("id is not null")
     place_in = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))

@@ -84,3 +84,11 @@ def test_blocks_travel_in_strips(spark, monkeypatch):
     assert sizes() == [25] * 8  # however many small blocks there are
     monkeypatch.setattr(vectors, "STRIP_BYTES", 12_800)
     assert sizes() == [10] * 20
+
+
+def test_search_in_many_strips_equals_one(spark, monkeypatch):
+    df = spark.createDataFrame(_rows(2), KIND)
+    ask = F.col("vec_id") % 20 == 0
+    whole = nearest(df, "vec_id", "embedding", ask, k=10, chance=1 - 1e-9).orderBy("query_id", "rank").collect()
+    monkeypatch.setattr(vectors, "STRIP_BYTES", 2_000)
+    assert nearest(df, "vec_id", "embedding", ask, k=10, chance=1 - 1e-9).orderBy("query_id", "rank").collect() == whole
