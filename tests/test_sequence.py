@@ -1,5 +1,6 @@
 """Block-wise ordered operators equal plain per-series windows for any block size."""
 
+import datetime as dt
 import random
 
 import pytest
@@ -126,3 +127,16 @@ def test_no_python_udf_and_no_single_partition_window(spark, small_tables):
     plan = inputs.feature_table(spark, small_tables, rows_per_block=64)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_feature_job_stages_narrow_rows(spark):
+    days = [dt.datetime(2024, 1, d) for d in range(1, 10)]
+    sig = spark.createDataFrame([(1, t, float(t.day)) for t in days], "series_id bigint, ts timestamp_ntz, data double")
+    staged = {}
+
+    def stage(df, name):
+        return staged.setdefault(name, df)
+
+    made = build_features(sig, sig.withColumnRenamed("data", "price"), stage=stage)
+    assert [r["row_id"] for r in made.orderBy("ts").collect()] == [5, 6, 7, 8]
+    assert staged and all(len(df.columns) <= 6 and not set(df.columns) & set(FEATURE_COLUMNS) for df in staged.values())
