@@ -145,7 +145,7 @@ def extended_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For the extended run: signal and price over time, the ten-column correlation matrix,
     feature-versus-target scatter data and the normal probability plot of its residuals (left out
     when the extended model cannot be trained on infinite inputs)."""
-    feats = inputs.feature_table_written(spark, tables_dir, rows_per_block=ROWS_PER_BLOCK)
+    feats = training.split_features(spark, tables_dir).drop("split")  # the training reads the same rows
     overlay = feats.unpivot(["series_id", "ts"], ["data", "price"], "series_name", "value").withColumn(
         "_t", _epoch_seconds("ts")
     )
