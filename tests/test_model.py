@@ -239,3 +239,27 @@ def test_forest_of_many_rows_needs_no_job_for_each_level(spark):
     scored = mdl.predict(rows.withColumn("y", label), mdl.Bundle(first, None, ("x", "z"), False))
     assert scored.where("abs(predicted - y) > 1e-9 and abs(x - 99.5) > 5").isEmpty()
     assert sum(first.featureImportances) == pytest.approx(1.0)
+
+
+def test_large_training_scores_by_cell_as_the_trees_do(spark):
+    """A model of many rows looks its values up; they equal the trees' own output, also at thresholds and far outside."""
+    n = 40_000
+    ts = F.timestamp_add("HOUR", F.col("id"), F.lit("2015-01-01 00:00:00").cast("timestamp_ntz"))
+    made = {f: F.randn(seed) * 10 for seed, f in enumerate(training.BASE.features)}
+    rows = spark.range(n).select((F.col("id") % 7).alias("series_id"), ts.alias("ts"), *(c.alias(f) for f, c in made.items()))
+    rows = rows.withColumn("y", F.col("data_lag1") + F.abs("data_change_prev_day"))
+    features = list(made)
+    scaler = mdl.fit_scaler(rows, features)
+    forest = mdl.fit_forest(mdl.apply_scaler(rows, scaler, features), features, F.col("y"), mdl.ForestParams(num_trees=5, max_depth=6))
+    path = new_path(spark, "test_cells")
+    saved = mdl.save_bundle(spark, mdl.Bundle(forest, scaler, tuple(features), True), path)
+    loaded = mdl.load_bundle(spark, path)
+    assert saved.cells is not None and loaded.cells is not None
+
+    edge = float(saved.cells.edges[0][3]) * scaler.scales[0] + scaler.means[0]
+    far = [(edge, 1e300, -1e300), (-1e300, 0.0, 1e300), (None, 1.0, 1.0)]
+    asked = rows.select(features).unionByName(spark.createDataFrame(far, ", ".join(f"{f} double" for f in features)))
+    both = mdl.predict(mdl.predict(asked, loaded, "looked_up"), mdl.Bundle(forest, scaler, tuple(features), True), "walked")
+    assert both.where(~F.col("looked_up").eqNullSafe(F.col("walked"))).count() == 0
+    assert both.where("looked_up IS NULL").count() == 1
+    assert both.count() == n + 3
