@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from signalcast.operators import model as mdl
 from signalcast.operators.features import build_features
-from signalcast.operators.split import chronological_split
+from signalcast.operators.split import chronological_split, split_at, split_starts
 from signalcast.plans import training
 from signalcast.plans.scoring import score_requests
 from signalcast.session import new_path
@@ -263,3 +263,19 @@ def test_large_training_scores_by_cell_as_the_trees_do(spark):
     assert both.where(~F.col("looked_up").eqNullSafe(F.col("walked"))).count() == 0
     assert both.where("looked_up IS NULL").count() == 1
     assert both.count() == n + 3
+
+
+def test_split_by_start_moves_narrow_rows_and_gives_the_same_split(spark):
+    """Series of 1 to 12 rows, and one over several blocks; wide columns stay out of every shuffle."""
+    ts = F.timestamp_add("DAY", F.col("day"), F.lit("2015-01-01 00:00:00").cast("timestamp_ntz"))
+    sizes = spark.createDataFrame([(i, i) for i in range(1, 13)] + [(99, 500)], "series_id long, n int")
+    rows = sizes.select("series_id", F.explode(F.sequence(F.lit(1), "n")).alias("day"))
+    path = new_path(spark, "test_split")
+    rows.select("series_id", ts.alias("ts"), F.repeat(F.lit("wide"), 9).alias("wide")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    starts = split_starts(rows, 0.8, rows_per_block=50)
+    assert "wide" not in starts._jdf.queryExecution().executedPlan().toString()
+    found = split_at(rows, starts)
+    assert found.columns == chronological_split(rows, 0.8).columns
+    expected = chronological_split(rows, 0.8, rows_per_block=50)
+    assert found.exceptAll(expected).isEmpty() and found.count() == expected.count()
